@@ -168,3 +168,7 @@ FROM player p LEFT JOIN (
   FROM ({SCORED_SQL}) x GROUP BY tournament, player
 ) s ON p.tournament = s.tournament AND p.player_id = s.player
 """
+
+PLAYER_SCORES_VIEW_SQL = f"""
+SELECT tournament, player_id, name, main_class, score, score_per_map FROM ({PLAYER_SCORES_SQL}) x
+"""

@@ -61,3 +61,9 @@ class League:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         return self.table(name)
+
+
+READ_TABLE_SQL = """
+SELECT steam_id, name, coalesce(muted, false) AS muted, coalesce(admin, false) AS admin
+FROM manager
+"""
