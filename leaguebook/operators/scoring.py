@@ -149,15 +149,19 @@ FROM contract c JOIN ({TIMED_SQL}) t ON c.tournament = t.tournament AND c.player
 WHERE c.start_time <= t."time" AND (c.end_time IS NULL OR t."time" < c.end_time)
 """
 
+# Every stored contract row is its own contract, identical copies included.
+CONTRACT_ROWS_SQL = "(SELECT *, row_number() OVER () AS row_id FROM contract)"
+
 CONTRACT_SCORES_SQL = f"""
 SELECT tournament, manager, player, start_time, end_time, purchase_price, sale_price,
        sum(score) AS score, sum(score) / count(DISTINCT "map") AS score_per_map
 FROM (
   SELECT c.*, t.score, t."map"
-  FROM contract c JOIN ({TIMED_SQL}) t ON c.tournament = t.tournament AND c.player = t.player
+  FROM {CONTRACT_ROWS_SQL} c JOIN ({TIMED_SQL}) t
+    ON c.tournament = t.tournament AND c.player = t.player
   WHERE c.start_time <= t."time" AND (c.end_time IS NULL OR t."time" < c.end_time)
 ) x
-GROUP BY tournament, manager, player, start_time, end_time, purchase_price, sale_price
+GROUP BY row_id, tournament, manager, player, start_time, end_time, purchase_price, sale_price
 """
 
 PLAYER_SCORES_SQL = f"""

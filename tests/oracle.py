@@ -28,7 +28,7 @@ def _normal(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6) + 0.0
+        return value + 0.0
     if hasattr(value, "tolist"):
         value = value.tolist()
     if isinstance(value, (list, tuple)):
@@ -40,10 +40,19 @@ def _normal(value):
     return value
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of(records: list[dict], columns: list[str]) -> list[tuple]:
     out = [tuple(_normal(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((v is None, str(type(v)), v if v is not None else 0)
-                                           for v in t))
+    return sorted(out, key=lambda t: tuple((v is None, str(type(v)),
+                                            round(v, 6) if isinstance(v, float) else
+                                            (v if v is not None else 0)) for v in t))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -64,5 +73,5 @@ def assert_same(df, base: str, sql: str) -> int:
     want = duck_rows(base, sql, columns)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference SQL"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: spark {g} vs sql {w}"
+        assert _close(g, w), f"first difference: spark {g} vs sql {w}"
     return len(got)
