@@ -75,3 +75,8 @@ def assert_same(df, base: str, sql: str) -> int:
     for g, w in zip(got, want):
         assert _close(g, w), f"first difference: spark {g} vs sql {w}"
     return len(got)
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> bool:
+    """Equal row lists, floats compared to a relative 1e-9."""
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
