@@ -20,7 +20,8 @@ TEAM = ["tournament", "manager"]
 
 
 def distinct_requests(roster_requests: DataFrame) -> DataFrame:
-    return roster_requests.dropDuplicates(["submission_id"])
+    """Requests with identical copies removed (rows sharing a submission_id are copies)."""
+    return roster_requests.distinct()
 
 
 def with_roster(requests: DataFrame) -> DataFrame:

@@ -21,29 +21,36 @@ RETENTION = timedelta(minutes=20)
 FRESHNESS = timedelta(minutes=5)
 
 
-def _latest(df: DataFrame, keys: tuple[str, ...] | list[str], order: Column) -> DataFrame:
-    """One row per key: the row with the greatest ``order``."""
-    others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others])
-    picked = df.groupBy(*keys).agg(F.max_by(packed, order).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-
-
 def merge_performance(performance: DataFrame) -> DataFrame:
     """Upsert loads by (map, tournament, player, statistic): the latest ``loaded_at`` wins,
-    then the greatest value, NULL below every number."""
-    order = F.struct(F.col("loaded_at"), F.col("value").isNotNull(),
-                     F.coalesce(F.col("value"), F.lit(0.0)))
-    merged = _latest(performance.select("map", "tournament", "player", "statistic", "value",
-                                        "loaded_at"), PERFORMANCE_KEY, order)
-    return merged.select("map", "tournament", "player", "statistic", "value", "loaded_at")
+    then the greatest value, NULL below every number.
+
+    Two hash aggregations with fixed-width buffers, both combined map-side:
+    the greatest value per (key, loaded_at) first (``max`` skips NULL, so a
+    NULL survives only when every copy is NULL), then the value of the
+    latest load per key, which is unique after the first step.
+    """
+    keys = list(PERFORMANCE_KEY)
+    per_load = performance.groupBy(*keys, "loaded_at").agg(F.max("value").alias("value"))
+    latest = per_load.groupBy(*keys).agg(
+        F.max_by("value", "loaded_at").alias("value"), F.max("loaded_at").alias("loaded_at"))
+    return latest.select("map", "tournament", "player", "statistic", "value", "loaded_at")
 
 
 def upsert_latest(documents: DataFrame, keys: tuple[str, ...] = ("map", "feed")) -> DataFrame:
-    """Per (map, feed) the document with the greatest fetched_at, then the greatest doc_id."""
-    order = F.struct(F.col("fetched_at"), F.col("doc_id"))
-    latest = _latest(documents.select("map", "feed", "doc_id", "fetched_at", "body"), keys, order)
-    return latest.select("map", "feed", "doc_id", "fetched_at", "body")
+    """Per (map, feed) the document with the greatest fetched_at, then the greatest doc_id.
+
+    The winner's doc_id is picked with fixed-width aggregates on the keys
+    and times alone; the bodies then travel once, through a join on doc_id.
+    """
+    key_cols = list(keys)
+    ids = documents.select(*key_cols, "fetched_at", "doc_id")
+    per_time = ids.groupBy(*key_cols, "fetched_at").agg(F.max("doc_id").alias("doc_id"))
+    winners = per_time.groupBy(*key_cols).agg(F.max_by("doc_id", "fetched_at").alias("doc_id"))
+    bodies = documents.select("doc_id", "fetched_at", "body")
+    # Rows sharing a doc_id are identical copies, so the pair left after the join is exact.
+    return (winners.join(bodies, "doc_id").dropDuplicates(["doc_id"])
+            .select("map", "feed", "doc_id", "fetched_at", "body"))
 
 
 def _as_of(value: datetime | Column) -> Column:

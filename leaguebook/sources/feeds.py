@@ -45,11 +45,15 @@ _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 
 
 def distinct_documents(feed_documents: DataFrame, feed: str | None = None) -> DataFrame:
-    """Documents with identical copies removed (rows sharing a doc_id are copies)."""
+    """Documents with identical copies removed.
+
+    Rows sharing a doc_id are identical copies, so a plain ``distinct`` is
+    exact; it hashes whole rows and needs no sort of the bodies.
+    """
     docs = feed_documents
     if feed is not None:
         docs = docs.where(F.col("feed") == feed)
-    return docs.dropDuplicates(["doc_id"])
+    return docs.distinct()
 
 
 def _number(text: Column) -> Column:
