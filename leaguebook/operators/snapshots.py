@@ -47,10 +47,9 @@ def upsert_latest(documents: DataFrame, keys: tuple[str, ...] = ("map", "feed"))
     ids = documents.select(*key_cols, "fetched_at", "doc_id")
     per_time = ids.groupBy(*key_cols, "fetched_at").agg(F.max("doc_id").alias("doc_id"))
     winners = per_time.groupBy(*key_cols).agg(F.max_by("doc_id", "fetched_at").alias("doc_id"))
-    bodies = documents.select("doc_id", "fetched_at", "body")
-    # Rows sharing a doc_id are identical copies, so the pair left after the join is exact.
-    return (winners.join(bodies, "doc_id").dropDuplicates(["doc_id"])
-            .select("map", "feed", "doc_id", "fetched_at", "body"))
+    # Rows sharing a doc_id are identical copies, so ``distinct`` after the join is exact.
+    return (documents.select("map", "feed", "doc_id", "fetched_at", "body")
+            .join(winners, [*key_cols, "doc_id"], "left_semi").distinct())
 
 
 def _as_of(value: datetime | Column) -> Column:
