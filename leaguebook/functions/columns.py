@@ -29,6 +29,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+def reliable(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the cluster's checkpoint folder.
+
+    For intermediates that several branches of one plan read: the data is
+    stored on shared storage, so later stages and retried tasks read it back
+    instead of recomputing it, even after losing the executors that made it.
+    """
+    from leaguebook.session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def as_text(col: Column, dtype: T.DataType) -> Column:
     """One key value as text: strings as stored, integers in decimal, timestamps to the microsecond."""
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):

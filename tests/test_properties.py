@@ -113,3 +113,51 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(tournament), EqualTo(tournament,grand-sixes-open)]" in plan
     assert "ReadSchema: struct<tournament:string,player:string,value:double>" in plan
+
+
+def _by_contract(df):
+    return {(r.tournament, r.manager, r.player, r.start_time, r.end_time, r.purchase_price,
+             r.sale_price): (r.copies, r.score, r.maps) for r in df.collect()}
+
+
+def _same_totals(a, b):
+    assert a.keys() == b.keys()
+    for k in a:
+        (ca, sa, ma), (cb, sb, mb) = a[k], b[k]
+        assert (ca, ma) == (cb, mb), k
+        assert (sa is None and sb is None) or abs(sa - sb) <= 1e-6 * max(1.0, abs(sb)), k
+
+
+def test_prefix_totals_equal_pairwise_totals(spark, sf001, odd):
+    for base in (sf001, odd):
+        lg = League(spark, base)
+        timed = _timed(lg)
+        for keep in (False, True):
+            _same_totals(_by_contract(sc.contract_totals(lg.contract, timed, keep)),
+                         _by_contract(sc.contract_totals_by_pairs(lg.contract, timed, keep)))
+
+
+def test_prefix_totals_on_boundary_instants(spark):
+    """Contracts invented for this test that start or end exactly at match times, on day
+    boundaries, across empty days, empty and inverted periods, and before any match."""
+    from datetime import datetime as dt
+
+    from leaguebook.sources import schemas
+    t = spark.createDataFrame
+    timed = t([("t", "p", "m1", dt(2025, 1, 1, 0, 0), 1.5), ("t", "p", "m2", dt(2025, 1, 1, 23, 0), 2.0),
+               ("t", "p", "m3", dt(2025, 1, 5, 12, 0), -4.0), ("t", "p", "m4", dt(2025, 1, 5, 12, 0), 8.0),
+               ("t", "q", "m1", dt(2025, 1, 1, 0, 0), 3.0)],
+              "tournament string, player string, map string, time timestamp_ntz, score double")
+    contract = t([
+        ("t", "a", "p", dt(2025, 1, 1, 0, 0), dt(2025, 1, 1, 23, 0), 1, 1),
+        ("t", "a", "p", dt(2025, 1, 1, 23, 0), None, 1, None),
+        ("t", "b", "p", dt(2024, 12, 1), dt(2025, 1, 3), 1, 2),
+        ("t", "b", "p", dt(2025, 1, 3), dt(2025, 1, 4), 1, 2),
+        ("t", "c", "p", dt(2025, 1, 5, 12, 0), dt(2025, 1, 5, 12, 0), 1, 2),
+        ("t", "c", "p", dt(2025, 1, 6), dt(2025, 1, 2), 1, 2),
+        ("t", "d", "p", dt(2026, 1, 1), None, 1, None),
+        ("t", "d", "q", dt(2024, 1, 1), None, 1, None),
+        ("t", "e", "r", dt(2024, 1, 1), None, 1, None)], schemas.CONTRACT)
+    for keep in (False, True):
+        _same_totals(_by_contract(sc.contract_totals(contract, timed, keep)),
+                     _by_contract(sc.contract_totals_by_pairs(contract, timed, keep)))
