@@ -1,15 +1,15 @@
 """Keyed snapshots: latest-wins merges, retention and refresh lists.
 
-Every merge here is a keyed ``max_by`` aggregation, which Spark combines
-map-side before the shuffle, so a key that arrives many times costs one
-partial row per task instead of one row per copy.
+Each merge shuffles once on its key and picks one row per key; no key of
+these tables is hot (a map has a dozen players), so every per-key group is
+small.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,16 +25,17 @@ def merge_performance(performance: DataFrame) -> DataFrame:
     """Upsert loads by (map, tournament, player, statistic): the latest ``loaded_at`` wins,
     then the greatest value, NULL below every number.
 
-    Two hash aggregations with fixed-width buffers, both combined map-side:
-    the greatest value per (key, loaded_at) first (``max`` skips NULL, so a
-    NULL survives only when every copy is NULL), then the value of the
-    latest load per key, which is unique after the first step.
+    Loads rarely repeat a key, so there is little to combine before the
+    shuffle: one shuffle on the key and a per-key pick of the first row in
+    (loaded_at desc, value desc, NULL last) order. Ties left after that order
+    are identical rows, so the pick is deterministic in content.
     """
     keys = list(PERFORMANCE_KEY)
-    per_load = performance.groupBy(*keys, "loaded_at").agg(F.max("value").alias("value"))
-    latest = per_load.groupBy(*keys).agg(
-        F.max_by("value", "loaded_at").alias("value"), F.max("loaded_at").alias("loaded_at"))
-    return latest.select("map", "tournament", "player", "statistic", "value", "loaded_at")
+    order = Window.partitionBy(*keys).orderBy(F.col("loaded_at").desc(),
+                                             F.col("value").desc_nulls_last())
+    return (performance.select("map", "tournament", "player", "statistic", "value", "loaded_at")
+            .withColumn("_pick", F.row_number().over(order))
+            .where(F.col("_pick") == 1).drop("_pick"))
 
 
 def upsert_latest(documents: DataFrame, keys: tuple[str, ...] = ("map", "feed")) -> DataFrame:
