@@ -307,10 +307,10 @@ def feed_to_standings(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the documents, merge them into performance, refresh the totals of the
     tournaments they touch and return those tournaments' standings."""
     lg = League(spark, base)
-    loads = ingest.performance_loads(lg.feed_documents, lg.maps, lg.matches)
     folder = run_dir(spark, "feed-to-standings")
-    loads = ingest.write_table(loads, f"{folder}/loads")
-    merged = sn.merge_performance(lg.performance.unionByName(loads))
+    loads = ingest.write_table(ingest.performance_loads(lg.feed_documents, lg.maps, lg.matches),
+                               f"{folder}/loads")
+    merged = ingest.ingest_performance(lg.feed_documents, lg.maps, lg.matches, lg.performance)
     performance = ingest.write_table(merged, f"{folder}/performance")
     touched = loads.select("tournament").distinct()
     timed = sc.timed_scores(performance.join(touched, "tournament", "left_semi"), lg.multiplier,

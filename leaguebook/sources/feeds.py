@@ -45,15 +45,19 @@ _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 
 
 def distinct_documents(feed_documents: DataFrame, feed: str | None = None) -> DataFrame:
-    """Documents with identical copies removed.
+    """Documents with identical copies removed, spread over the shuffle partitions.
 
-    Rows sharing a doc_id are identical copies, so a plain ``distinct`` is
-    exact; it hashes whole rows and needs no sort of the bodies.
+    Rows sharing a doc_id are identical copies, so a ``distinct`` is exact;
+    hashing on doc_id with an explicit partition count serves it without a
+    second shuffle. The count is explicit because documents are few in bytes
+    but costly to parse, and adaptive coalescing would otherwise put them all
+    in one task.
     """
     docs = feed_documents
     if feed is not None:
         docs = docs.where(F.col("feed") == feed)
-    return docs.distinct()
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.repartition(parts, "doc_id").distinct()
 
 
 def _number(text: Column) -> Column:
