@@ -79,7 +79,9 @@ def tie_rank(df: DataFrame, by: Sequence[str], score: str, name: str,
     in one task. The counts join back on (group, score), which also spreads a
     hot group over many tasks.
     """
-    keyed = (df.withColumn("_rank_null", F.col(score).isNull())
+    # The rows are read twice (counts, then the join back); they are one per ranked entity,
+    # so checkpointing them is cheap and keeps their upstream plan from running twice.
+    keyed = (reliable(df).withColumn("_rank_null", F.col(score).isNull())
                .withColumn("_rank_score", F.coalesce(F.round(F.col(score), digits), F.lit(0.0))))
     counts = keyed.groupBy(*by, "_rank_null", "_rank_score").agg(F.count(F.lit(1)).alias("_rank_n"))
     null_order = F.col("_rank_null").desc() if nulls_first else F.col("_rank_null").asc()
