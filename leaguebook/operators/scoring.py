@@ -197,7 +197,7 @@ def contract_totals_by_pairs(contract: DataFrame, timed: DataFrame,
     """The same totals by pairing every contract with every covered map of its player.
 
     Simple and obviously right, but its work grows with contracts x maps per
-    player; kept as the reference that ``contract_totals`` is checked against.
+    player; kept as the brute-force check of ``contract_totals``.
     """
     per_map = player_map_scores(timed).select(
         F.col("tournament").alias("_pm_tournament"), F.col("player").alias("_pm_player"),

@@ -10,7 +10,7 @@ from leaguebook.operators import match_stats as ms
 from leaguebook.sources import feeds, schemas
 from leaguebook.sources.tables import League, read_table
 
-from feed_reference import html_players, json_players
+from plain_feed_readers import html_players, json_players
 from oracle import rows_of
 
 

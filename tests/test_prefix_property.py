@@ -1,4 +1,4 @@
-"""Random small ledgers: prefix-sum contract totals equal the pairwise reference."""
+"""Random small ledgers: prefix-sum contract totals equal the pairwise brute force."""
 
 from __future__ import annotations
 
