@@ -117,14 +117,20 @@ def teammates(player: DataFrame) -> DataFrame:
 
 
 def tournament_calendar(tournament: DataFrame) -> DataFrame:
-    """Tournaments numbered by start time, ties by slug.
+    """Tournaments numbered 1, 2, ... by start time, ties broken by slug.
 
-    The tournament table grows slowly (a few hundred rows per unit of
-    scale), so one ordered window over it is cheap.
+    Rows are counted per start time first; the one ordered window runs over
+    distinct start times only, and slugs are numbered within their start
+    time, so no task sorts the whole table.
     """
-    order = Window.orderBy(F.col("start_time"), F.col("slug"))
-    return tournament.select("slug", "name", "start_time", "end_time",
-                             F.row_number().over(order).cast("int").alias("position"))
+    per_start = tournament.groupBy("start_time").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("start_time").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_start.select("start_time",
+                               F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("start_time").orderBy("slug")
+    return (tournament.join(offsets, "start_time")
+            .select("slug", "name", "start_time", "end_time",
+                    (F.col("_before") + F.row_number().over(within)).cast("int").alias("position")))
 
 
 def featured_tournaments(tournament: DataFrame, team: DataFrame, prefixes: Sequence[str],
