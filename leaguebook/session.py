@@ -8,6 +8,7 @@ table. Each run takes a fresh sub-folder, so no run removes another's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,8 +54,15 @@ def _configured_dir(spark: SparkSession) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables."""
+    """The cluster's shared folder for checkpoints and written tables.
+
+    A local-mode session without one gets a fresh folder of its own (every
+    task runs on this machine there); on a cluster the setting is required.
+    """
     value = _configured_dir(spark)
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="leaguebook-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
