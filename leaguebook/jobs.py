@@ -112,6 +112,17 @@ def player_leaderboard(spark: SparkSession, base: str, limit: int = 100) -> Data
     return st.player_leaderboard(st.player_rank(_player_scores_full(spark, base)), limit)
 
 
+def player_statistic_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Raw statistic totals per player over the latest value of every loaded key."""
+    return st.player_statistic_totals(sn.merge_performance(League(spark, base).performance))
+
+
+def contract_value(spark: SparkSession, base: str) -> DataFrame:
+    """Points per 1,000 credits for every scored contract, ranked within its tournament."""
+    lg = League(spark, base)
+    return st.contract_value(sc.contract_scores(lg.contract, _timed(lg)))
+
+
 # ---- browse --------------------------------------------------------------------------------
 
 HOT_TOURNAMENT = "grand-sixes-open"
