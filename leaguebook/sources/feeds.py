@@ -139,7 +139,8 @@ def html_rows(docs: DataFrame) -> DataFrame:
                        .alias("rows"))
 
 
-def html_ok(rows_df: DataFrame) -> Column:
+def html_ok() -> Column:
+    """A usable page: a body, both heading scores, and at least one player row."""
     return (F.col("body").isNotNull() & F.col("rounds_a").isNotNull() & F.col("rounds_b").isNotNull()
             & (F.size(F.col("rows")) > 0))
 
@@ -148,7 +149,7 @@ def parse_match_html(feed_documents: DataFrame) -> DataFrame:
     """One row per HTML player row: side, position within the side, player id, the ten named
     cell statistics and the rounds each side won and lost."""
     docs = html_rows(distinct_documents(feed_documents, "html").where(F.col("body").isNotNull()))
-    docs = docs.where(html_ok(docs))
+    docs = docs.where(html_ok())
     exploded = docs.select("doc_id", "map", "rounds_a", "rounds_b",
                            F.explode(F.col("rows")).alias("r"))
     numbered = exploded.select("doc_id", "map", "rounds_a", "rounds_b", F.col("r.side").alias("side"),
@@ -172,7 +173,7 @@ def feed_rejects(feed_documents: DataFrame, maps: DataFrame) -> DataFrame:
     js = json_outer(docs.where(F.col("feed") == "json")).select(
         "doc_id", "map", "feed", "body", F.col("json_ok").alias("parsed"))
     ht = html_rows(docs.where(F.col("feed") == "html"))
-    ht = ht.select("doc_id", "map", "feed", "body", F.coalesce(html_ok(ht), F.lit(False)).alias("parsed"))
+    ht = ht.select("doc_id", "map", "feed", "body", F.coalesce(html_ok(), F.lit(False)).alias("parsed"))
     other = docs.where(~F.col("feed").isin("json", "html") | F.col("feed").isNull()).select(
         "doc_id", "map", "feed", "body", F.lit(True).alias("parsed"))
     known = maps.select(F.col("url").alias("map")).distinct().withColumn("_known", F.lit(True))

@@ -172,7 +172,3 @@ def latest_ledger(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
         return None
     root = f"{state.versions}/batch_id={version}"
     return spark.read.parquet(f"{root}/team"), spark.read.parquet(f"{root}/contract")
-
-
-def verdict_counts(verdicts: DataFrame) -> DataFrame:
-    return verdicts.groupBy("verdict").agg(F.count(F.lit(1)).alias("n"))
