@@ -321,8 +321,8 @@ def feed_to_standings(spark: SparkSession, base: str) -> DataFrame:
     folder = run_dir(spark, "feed-to-standings")
     loads = ingest.write_table(ingest.performance_loads(lg.feed_documents, lg.maps, lg.matches),
                                f"{folder}/loads")
-    merged = ingest.ingest_performance(lg.feed_documents, lg.maps, lg.matches, lg.performance)
-    performance = ingest.write_table(merged, f"{folder}/performance")
+    performance = ingest.write_table(ingest.merge_loads(lg.performance, loads),
+                                     f"{folder}/performance")
     touched = loads.select("tournament").distinct()
     timed = sc.timed_scores(performance.join(touched, "tournament", "left_semi"), lg.multiplier,
                             lg.maps, lg.matches)

@@ -161,3 +161,18 @@ def test_prefix_totals_on_boundary_instants(spark):
     for keep in (False, True):
         _same_totals(_by_contract(sc.contract_totals(contract, timed, keep)),
                      _by_contract(sc.contract_totals_by_pairs(contract, timed, keep)))
+
+
+def test_ingestion_upserts_touched_maps_only(spark, odd):
+    from leaguebook.plans import ingest
+    lg = League(spark, odd)
+    loads = ingest.performance_loads(lg.feed_documents, lg.maps, lg.matches).cache()
+    merged = ingest.merge_loads(lg.performance, loads).cache()
+    touched = loads.select("map").distinct()
+    inside = merged.join(touched, "map", "left_semi")
+    assert inside.groupBy(*sn.PERFORMANCE_KEY).count().where("count > 1").count() == 0
+    stored = lg.performance.select(*merged.columns)
+    outside = stored.join(touched, "map", "left_anti")
+    assert merged.join(touched, "map", "left_anti").exceptAll(outside).count() == 0
+    latest = sn.merge_performance(stored.join(touched, "map", "left_semi").unionByName(loads))
+    assert inside.exceptAll(latest).count() == 0 and latest.exceptAll(inside).count() == 0
