@@ -468,14 +468,3 @@ WHERE r.team_name IS NOT NULL AND r.roster IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM team x WHERE x.tournament = r.tournament AND x.manager = r.manager)
 GROUP BY r.tournament, r.manager
 """
-
-APPLY_ROSTER_TOGGLES_SQL = f"""
-WITH n AS (
-  SELECT r.tournament, r.manager, x.player, count(*) AS k
-  FROM {_REQ_ROSTER} r, unnest(r.roster) AS x(player) GROUP BY ALL),
-h AS (SELECT DISTINCT tournament, manager, player FROM contract WHERE end_time IS NULL)
-SELECT coalesce(n.tournament, h.tournament) AS tournament, coalesce(n.manager, h.manager) AS manager,
-       coalesce(n.player, h.player) AS player
-FROM n FULL JOIN h ON n.tournament = h.tournament AND n.manager = h.manager AND n.player = h.player
-WHERE (h.player IS NOT NULL) <> (coalesce(n.k, 0) % 2 = 1)
-"""
