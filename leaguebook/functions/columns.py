@@ -59,7 +59,8 @@ def key_text(df: DataFrame, cols: Sequence[str]) -> Column:
 def score_text(col: Column, digits: int = RANK_DIGITS) -> Column:
     """A score rounded to ``digits`` decimals with no exponent, trailing zeros or point; '' for NULL."""
     rounded = F.round(col, digits)
-    fixed = F.format_string(f"%.{digits}f", rounded)
+    # A decimal prints with a point and no exponent whatever the JVM's locale.
+    fixed = rounded.try_cast(T.DecimalType(38, digits)).cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(fixed, "0+$", ""), r"\.$", "")
     return (F.when(col.isNull(), F.lit(""))
             .when(rounded == 0, F.lit("0"))
