@@ -176,3 +176,14 @@ def test_ingestion_upserts_touched_maps_only(spark, odd):
     assert merged.join(touched, "map", "left_anti").exceptAll(outside).count() == 0
     latest = sn.merge_performance(stored.join(touched, "map", "left_semi").unionByName(loads))
     assert inside.exceptAll(latest).count() == 0 and latest.exceptAll(inside).count() == 0
+
+
+def test_parsing_and_derivation_stay_in_the_jvm(spark, sf001):
+    from leaguebook.operators import match_stats as ms
+    from leaguebook.sources import feeds
+    docs = League(spark, sf001).feed_documents
+    for df in (ms.json_statistics(feeds.parse_match_json(docs)),
+               ms.html_statistics(feeds.parse_match_html(docs)),
+               feeds.feed_rejects(docs, League(spark, sf001).maps)):
+        plan = _plan(df)
+        assert "Python" not in plan and "ArrowEval" not in plan
