@@ -59,11 +59,18 @@ def severity_grades(toxic: np.ndarray, rows: np.ndarray, words: np.ndarray) -> n
     return np.where(toxic, 1 + (abusive > 1) + (abusive > 4), 0)
 
 
-def fit_severity(grades: np.ndarray, rows: np.ndarray, words: np.ndarray, rounds: int = 300, penalty: float = 0.02) -> SeverityModel:
+def fit_severity(grades: np.ndarray, rows: np.ndarray, words: np.ndarray, rounds: int = 300, penalty: float = 0.0005,
+                 telling: float = 5.0) -> SeverityModel:
     """Weights and thresholds of least penalised loss, by gradient steps scaled to each weight (Adam).
 
     Grades are 0 and up; thresholds start at the grades' overall log odds.
+    Only words of five examples or more whose mean grade is at least
+    ``telling`` standard errors from that of all examples get a weight.
     """
+    seen = np.bincount(words, minlength=WIDTH)
+    gap = np.bincount(words, weights=(grades - grades.mean())[rows], minlength=WIDTH) if len(rows) else np.zeros(WIDTH)
+    tells = (seen >= 5) & (np.abs(gap) >= telling * np.sqrt(seen) * max(grades.std(), 1e-9)) if len(rows) else np.zeros(WIDTH, bool)
+    rows, words = rows[tells[words]], words[tells[words]]
     n, top = len(grades), max(int(grades.max(initial=0)), 1)
     above = grades[:, None] > np.arange(top)
     share = (above.sum(axis=0) + 0.5) / (n + 1)
@@ -73,7 +80,7 @@ def fit_severity(grades: np.ndarray, rows: np.ndarray, words: np.ndarray, rounds
     for step in range(1, rounds + 1):
         scores = np.bincount(rows, weights=at[words], minlength=n)
         errors = _sigmoid(scores[:, None] - at[len(used):]) - above
-        slope = np.concatenate((np.bincount(words, weights=errors.sum(axis=1)[rows], minlength=len(used)) + penalty * n / 100 * at[:len(used)],
+        slope = np.concatenate((np.bincount(words, weights=errors.sum(axis=1)[rows], minlength=len(used)) + penalty * n * at[:len(used)],
                                 -errors.sum(axis=0)))
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         at -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
