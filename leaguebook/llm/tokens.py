@@ -11,9 +11,9 @@ Parquet, so the table can live in any store that Spark writes to.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from leaguebook.llm.words import text_slices
+from leaguebook.llm.words import segment_hashes, text_slices, utf8
 from leaguebook.session import run_dir
 
 BLOCK_IDS = 1 << 18
@@ -77,38 +77,76 @@ class EliasFano:
         return high | (bits.astype(np.uint64) << np.arange(self.low_bits, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
+_VISIBLE = np.array([0x21 <= b <= 0x7E or 0xC3 <= b <= 0xC8 for b in range(256)])  # ASCII, and first bytes of Latin letters
+_AFTER_LETTER = np.array([b == 10 or 0x21 <= b <= 0x7E for b in range(256)]) & ~_LETTER
+
+
 class WordwiseEncoder:
-    """Token ids of whole texts by a byte-level BPE tokenizer that starts a new token at a blank before a word.
+    """Token ids of whole texts by a byte-level BPE tokenizer that never joins words, or words and punctuation.
 
-    Texts are cut there, each distinct piece is encoded once and remembered;
+    Texts are cut where such a tokenizer starts a new token in any case:
+    before the blank in front of a word, behind an ASCII word, and behind a
+    single line feed. Each distinct piece is encoded once and remembered, so
     ids are the same as for the uncut text. Special tokens in a text count as
     ordinary characters.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, max_remembered: int = 400_000):
+    def __init__(self, tokenizer_json: str, end_id: int, max_remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
         self.max_remembered = max_remembered
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as packed integers; none for None."""
-        pieces = [self._pieces(t) if t else [] for t in texts]
-        missing = list(set().union(*pieces) - self.known.keys())
-        if len(self.known) + len(missing) > self.max_remembered:
-            self.known.clear()
-            missing = list(set().union(*pieces))
-        for piece, code in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.known[piece] = np.array(code.ids, dtype=self.id_type).tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        return re.split(r"(?= [!-~¡-ɏ])", text)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.rows: dict[int, int] = {}  # hash of a piece to its row in ``first`` and ``count``
+        self.ids, self.first, self.count = np.zeros(0, self.id_type), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.recent_hash, self.recent_row = np.zeros(1 << 20, np.uint64), np.zeros(1 << 20, np.int64)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text as packed integers; none for NULL."""
+        data, bounds = utf8(texts)
+        if not len(data):
+            return [b""] * len(texts)
+        padded = np.concatenate((np.full(2, 32, np.uint8), data, np.zeros(1, np.uint8)))
+        before, earlier, following = padded[1:-2], padded[:-3], padded[3:]
+        cut = ((data == 32) & _VISIBLE[following]) | (_LETTER[before] & _AFTER_LETTER[data]) | ((before == 10) & ~_SPACE[earlier] & _VISIBLE[data])
+        cut[bounds[:-1][bounds[:-1] < len(data)]] = True
+        starts = np.flatnonzero(cut)
+        rows = self._rows(data, starts, segment_hashes(data, starts))
+        sizes = self.count[rows]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.first[rows] - ends + sizes, sizes) + np.arange(ends[-1])]
+        limits = np.concatenate(([0], ends))[np.searchsorted(starts, bounds)]
+        return [ids[a:b].tobytes() for a, b in zip(limits, limits[1:])]
+
+    def _rows(self, data: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Row of each piece; pieces met for the first time are encoded and stored."""
+        if len(self.rows) > self.max_remembered:
+            self._forget()
+        slots = (hashes >> np.uint64(44)).astype(np.int64)
+        rows = self.recent_row[slots]
+        late = np.flatnonzero((self.recent_hash[slots] != hashes) | (len(self.rows) == 0))
+        distinct, at, back = np.unique(hashes[late], return_index=True, return_inverse=True)
+        found = np.fromiter((self.rows.get(h, -1) for h in distinct.tolist()), np.int64, len(distinct))
+        new = np.flatnonzero(found < 0)
+        ends = np.append(starts[1:], len(data))
+        pieces = [data[starts[k]:ends[k]].tobytes().decode("utf-8") for k in late[at[new]]]
+        codes = [c.ids for c in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found[new] = np.arange(len(new)) + len(self.rows)
+        self.rows.update(zip(distinct[new].tolist(), found[new].tolist()))
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
+        self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(sizes) - sizes))
+        self.count = np.concatenate((self.count, sizes))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(codes), self.id_type, int(sizes.sum()))))
+        rows[late] = found[back]
+        self.recent_hash[slots[late]], self.recent_row[slots[late]] = hashes[late], rows[late]
+        return rows
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = 0) -> None:
@@ -139,7 +177,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
 
         for batch in batches:
             for part in text_slices(batch, max_bytes=1 << 21):
-                for doc_id, code in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
+                for doc_id, code in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
                     ids.append(code + end)
                     doc_ids.append(doc_id)
                     size += len(ids[-1]) // width

@@ -47,7 +47,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def text_slices(batch: pa.RecordBatch, column: str = "text",
                 max_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``max_bytes`` of text; a longer text is a slice of its own."""
-    _, bounds = _utf8(batch.column(column))
+    _, bounds = utf8(batch.column(column))
     start = 0
     while start < batch.num_rows:
         end = int(np.searchsorted(bounds, bounds[start] + max_bytes, side="right")) - 1
@@ -56,7 +56,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
         start = end
 
 
-def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all texts in one array, and the offset of each text and of the end."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -87,7 +87,7 @@ def word_hashes(texts: pa.Array, plain: bool = False) -> tuple[np.ndarray, np.nd
     letters beyond A-Z and lets ASCII punctuation end a word.
     """
     gaps = _IS_PUNCTUATION if plain else _IS_SPACE
-    data, bounds = _utf8(pc.utf8_lower(texts) if plain else texts)
+    data, bounds = utf8(pc.utf8_lower(texts) if plain else texts)
     found, first_words = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     at = 0
     while at < len(data):
@@ -111,6 +111,12 @@ def word_hashes(texts: pa.Array, plain: bool = False) -> tuple[np.ndarray, np.nd
     return np.concatenate(found), np.searchsorted(np.concatenate(first_words), bounds)
 
 
+def segment_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of each segment of ``data`` from one start to the next; case counts."""
+    up, down = _power_tables(len(data) + 1)
+    return mix(np.add.reduceat((data + np.uint64(1)) * up[:len(data)], starts) * down[starts])
+
+
 def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` words; of the whole sequence if it is shorter, none if empty."""
     width = min(width, len(words))
