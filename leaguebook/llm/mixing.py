@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), group_row
     Copies are rounded up or down from the rate, longest documents first, so
     that the words taken follow the words wanted; a source is rounded in
     groups of about ``group_rows`` documents picked by a hash, each off by at
-    most half of a document. The same rows give the same mix on every run.
+    most half of its longest document. The same rows give the same mix on every run.
     """
     shared_dir(docs.sparkSession)
     sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")).checkpoint()

@@ -25,6 +25,7 @@ from leaguebook.session import shared_dir
 
 SKETCH = 40
 SIMILARITY = 0.8
+MAX_BROADCAST_IDS = 2_000_000  # 16 MB; texts of more documents are found by a shuffle
 _SLACK = 0.25  # four standard errors of a similarity estimated from a sketch
 
 
@@ -87,8 +88,11 @@ def _full_sets(docs: DataFrame, ids: DataFrame, run_words: int) -> DataFrame:
             for part in text_slices(batch, max_bytes=1 << 22):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([s.tobytes() for s in _sets(part, run_words)], pa.binary())], ["id", "hashes"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids.distinct().withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-    return texts.mapInArrow(full, "id long, hashes binary").dropDuplicates(["id"])
+    wanted = ids.distinct().withColumnRenamed("id", "doc_id").checkpoint()
+    if wanted.count() <= MAX_BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    return texts.mapInArrow(full, "id long, hashes binary")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, run_words: int) -> DataFrame:
@@ -103,7 +107,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, run_words: int) -> DataFrame:
     sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), run_words).checkpoint()
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("one")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("other")), "b")
-            .mapInPandas(compare, "a long, b long").checkpoint())
+            .mapInPandas(compare, "a long, b long").distinct().checkpoint())
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -124,22 +128,39 @@ def _linked(one_size: np.ndarray, other_size: np.ndarray, common: np.ndarray) ->
     return 100 * common >= int(100 * SIMILARITY) * (one_size + other_size - common)
 
 
-def _links_of_apart(block: pd.DataFrame) -> pd.DataFrame:
-    """Links between the rows of a block that are ``query`` and the others, by full sets."""
-    queries, others = block[block["query"]], block[~block["query"]]
-    sets = [np.frombuffer(h, np.uint64) for h in queries["hashes"]]
-    sizes = np.array([len(s) for s in sets])
-    values, owners = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes)
+def _block_links(rows: list[tuple[bool, int, bytes]]) -> list[tuple[int, int]]:
+    """Links between the rows (query, id, hashes) of a block that are queries and the others, by full sets."""
+    queries = [(i, np.frombuffer(h, np.uint64)) for query, i, h in rows if query]
+    sizes = np.array([len(s) for _, s in queries], dtype=np.int64)
+    values, owners = np.concatenate([*(s for _, s in queries), np.zeros(0, np.uint64)]), np.repeat(np.arange(len(queries)), sizes)
     order = np.argsort(values, kind="stable")
-    values, owners, ids = values[order], owners[order], queries["id"].to_numpy()
+    values, owners = values[order], owners[order]
     links = []
-    for other, hashes in zip(others["id"], others["hashes"]):
+    for query, other, hashes in rows:
+        if query:
+            continue
         found = np.frombuffer(hashes, np.uint64)
         low, high = np.searchsorted(values, found, "left"), np.searchsorted(values, found, "right")
-        at = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
-        common = np.bincount(owners[at], minlength=len(sets))
-        links += [(min(i, other), max(i, other)) for i in ids[_linked(sizes, len(found), common)] if i != other]
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        times = high - low
+        at = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+        common = np.bincount(owners[at], minlength=len(queries))
+        links += [(min(queries[k][0], other), max(queries[k][0], other))
+                  for k in np.flatnonzero(_linked(sizes, len(found), common)) if queries[k][0] != other]
+    return links
+
+
+def _links_by_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links of all blocks of a partition that is sorted by block."""
+    block, rows = None, []
+    for batch in batches:
+        links = []
+        for *key, query, id_, hashes in batch[["family", "other_block", "query_block", "query", "id", "hashes"]].itertuples(index=False, name=None):
+            if key != block:
+                links += _block_links(rows)
+                block, rows = key, []
+            rows.append((query, id_, hashes))
+        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    yield pd.DataFrame(_block_links(rows), columns=["a", "b"], dtype="int64")
 
 
 def _late_links(lists: DataFrame, groups: DataFrame, docs: DataFrame, run_words: int, typical: int,
@@ -167,8 +188,9 @@ def _late_links(lists: DataFrame, groups: DataFrame, docs: DataFrame, run_words:
     others = placed.select("family", "id", F.lit(False).alias("query"), numbered("others", 1).alias("other_block"), every("queries").alias("query_block"))
     queries = placed.where("apart").select("family", "id", F.lit(True).alias("query"), every("others").alias("other_block"), numbered("queries", 2).alias("query_block"))
     sets = _full_sets(docs, members.select("id"), run_words)
-    return (others.union(queries).join(sets, "id").groupBy("family", "other_block", "query_block")
-            .applyInPandas(_links_of_apart, "a long, b long").distinct().checkpoint())
+    block = ["family", "other_block", "query_block"]
+    return (others.union(queries).join(sets, "id").repartition(*block).sortWithinPartitions(*block)
+            .mapInPandas(_links_by_block, "a long, b long").distinct().checkpoint())
 
 
 def group_near_duplicates(docs: DataFrame, run_words: int = 5, typical: int = 6) -> DataFrame:
