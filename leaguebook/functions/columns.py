@@ -64,7 +64,7 @@ def score_text(col: Column, digits: int = RANK_DIGITS) -> Column:
     trimmed = F.regexp_replace(F.regexp_replace(fixed, "0+$", ""), r"\.$", "")
     return (F.when(col.isNull(), F.lit(""))
             .when(rounded == 0, F.lit("0"))
-            .otherwise(trimmed))
+            .otherwise(F.coalesce(trimmed, col.cast("string"))))  # too large for a decimal, or not a number
 
 
 def tie_rank(df: DataFrame, by: Sequence[str], score: str, name: str,
@@ -91,8 +91,3 @@ def tie_rank(df: DataFrame, by: Sequence[str], score: str, name: str,
     ranks = counts.select(*by, "_rank_null", "_rank_score",
                           (F.coalesce(F.sum("_rank_n").over(before), F.lit(0)) + 1).alias(name))
     return keyed.join(ranks, [*by, "_rank_null", "_rank_score"]).drop("_rank_null", "_rank_score")
-
-
-def sorted_distinct(col: Column) -> Column:
-    """Distinct elements of an array column sorted by code point; NULL elements dropped."""
-    return F.array_sort(F.array_distinct(F.filter(col, lambda x: x.isNotNull())))

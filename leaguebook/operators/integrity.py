@@ -57,7 +57,8 @@ def overlapping_contracts(contract: DataFrame) -> DataFrame:
     nothing. A row overlaps an earlier-starting row exactly when its start is
     before the running maximum end of the rows sorted before it, and a later
     one when the next start is before its own end; rows passing neither test
-    cannot be in any pair and are dropped before the pairs are formed.
+    cannot be in any pair and are dropped before the pairs are formed. Rows with
+    equal periods, identical copies included, are pairs too.
     """
     keys = ["tournament", "manager", "player"]
     far = F.lit("9999-12-31 23:59:59.999999").cast("timestamp_ntz")
@@ -71,19 +72,14 @@ def overlapping_contracts(contract: DataFrame) -> DataFrame:
     flagged = (periods
                .withColumn("_prev_end", F.max("_end").over(before))
                .withColumn("_next_start", F.lead("start_time").over(order))
+               .withColumn("_row", F.row_number().over(order))
                .where((F.col("_prev_end") > F.col("start_time"))
                       | (F.col("_next_start") < F.col("_end")))
-               .select(*keys, "start_time", "end_time", "_end", "_open"))
-    a = flagged.select(*keys, *[F.col(c).alias(f"a{c}") for c in ("start_time", "end_time", "_end",
-                                                                   "_open")])
-    b = flagged.select(*keys, *[F.col(c).alias(f"b{c}") for c in ("start_time", "end_time", "_end",
-                                                                   "_open")])
-    a_first = ((F.col("astart_time") < F.col("bstart_time"))
-               | ((F.col("astart_time") == F.col("bstart_time"))
-                  & ((~F.col("a_open") & F.col("b_open"))
-                     | ((F.col("a_open") == F.col("b_open")) & (F.col("a_end") < F.col("b_end"))))))
+               .select(*keys, "start_time", "end_time", "_end", "_row"))
+    a = flagged.select(*keys, *[F.col(c).alias(f"a{c}") for c in ("start_time", "end_time", "_end", "_row")])
+    b = flagged.select(*keys, *[F.col(c).alias(f"b{c}") for c in ("start_time", "end_time", "_end", "_row")])
     overlap = (F.col("astart_time") < F.col("b_end")) & (F.col("bstart_time") < F.col("a_end"))
-    pairs = a.join(b, keys).where(a_first & overlap)
+    pairs = a.join(b, keys).where((F.col("a_row") < F.col("b_row")) & overlap)
     return pairs.select(*keys, F.col("astart_time").alias("first_start"),
                         F.col("aend_time").alias("first_end"),
                         F.col("bstart_time").alias("second_start"),
@@ -158,15 +154,17 @@ ORPHAN_ROWS_SQL = "\nUNION ALL\n".join(
 
 OVERLAPPING_CONTRACTS_SQL = """
 WITH p AS (
-  SELECT DISTINCT tournament, manager, player, start_time, end_time,
-         coalesce(end_time, TIMESTAMP '9999-12-31 23:59:59.999999') AS e
+  SELECT tournament, manager, player, start_time, end_time,
+         coalesce(end_time, TIMESTAMP '9999-12-31 23:59:59.999999') AS e,
+         row_number() OVER (PARTITION BY tournament, manager, player
+                            ORDER BY start_time, end_time NULLS LAST) AS r
   FROM contract WHERE end_time IS NULL OR end_time > start_time
 )
 SELECT a.tournament, a.manager, a.player, a.start_time AS first_start, a.end_time AS first_end,
        b.start_time AS second_start, b.end_time AS second_end
 FROM p a JOIN p b USING (tournament, manager, player)
 WHERE a.start_time < b.e AND b.start_time < a.e
-  AND (a.start_time < b.start_time OR (a.start_time = b.start_time AND a.e < b.e))
+  AND a.r < b.r
 """
 
 

@@ -34,9 +34,12 @@ MAP_SCORE_SCHEMA = "tournament string, player string, map string, time timestamp
 
 def _file_stream(spark: SparkSession, base: str, name: str, schema,
                  files_per_batch: int = 1) -> DataFrame:
-    """The Parquet files of one table under ``base`` as a stream, oldest first."""
+    """The Parquet files of one table under ``base`` as a stream, oldest first.
+
+    The table may be one file, several files or folders of files.
+    """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(base))
+            .parquet(f"{base}/{name}*.parquet"))
 
 
 class StandingsState:
