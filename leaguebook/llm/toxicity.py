@@ -72,6 +72,8 @@ def fit_severity(grades: np.ndarray, rows: np.ndarray, words: np.ndarray, rounds
     tells = (seen >= 5) & (np.abs(gap) >= telling * np.sqrt(seen) * max(grades.std(), 1e-9)) if len(rows) else np.zeros(WIDTH, bool)
     rows, words = rows[tells[words]], words[tells[words]]
     n, top = len(grades), max(int(grades.max(initial=0)), 1)
+    if not n:
+        return SeverityModel(np.zeros(WIDTH, dtype=np.float32), np.full(top, np.inf))
     above = grades[:, None] > np.arange(top)
     share = (above.sum(axis=0) + 0.5) / (n + 1)
     used, words = np.unique(words, return_inverse=True)
