@@ -8,12 +8,13 @@ decide. Linked documents form groups.
 No link is lost to a list's length: sets that share enough for a link meet in
 the lists of their rarest kept values. In a long list all members first meet
 its most typical ones; those still apart from the largest group are then
-compared with all members, in blocks of bounded size.
+compared with all members in blocks of bounded size, by sketches and, where
+these are similar, by full sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -128,56 +129,60 @@ def _linked(one_size: np.ndarray, other_size: np.ndarray, common: np.ndarray) ->
     return 100 * common >= int(100 * SIMILARITY) * (one_size + other_size - common)
 
 
-def _block_links(rows: list[tuple[bool, int, bytes]]) -> list[tuple[int, int]]:
-    """Links between the rows (query, id, hashes) of a block that are queries and the others, by full sets."""
-    queries = [(i, np.frombuffer(h, np.uint64)) for query, i, h in rows if query]
-    sizes = np.array([len(s) for _, s in queries], dtype=np.int64)
-    values, owners = np.concatenate([*(s for _, s in queries), np.zeros(0, np.uint64)]), np.repeat(np.arange(len(queries)), sizes)
+def _similar_sketches(one_size: np.ndarray, other_size: int, common: np.ndarray) -> np.ndarray:
+    """Whether two sketches share enough for a link; sketches of fewer than SKETCH values are whole sets."""
+    larger = np.maximum(one_size, other_size)
+    return common >= np.where(larger < SKETCH, SIMILARITY * larger, SKETCH // 2)
+
+
+def _matches(rows: list[tuple], enough: Callable) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Rows (query, id, group, hashes) of a block that aren't queries, each with the similar queries of other groups.
+
+    Yields the queries' ids and groups and the row's id.
+    """
+    queries = [row for row in rows if row[0]]
+    ids, groups = (np.array([q[k] for q in queries], dtype=np.int64) for k in (1, 2))
+    sets = [np.frombuffer(q[3], np.uint64) for q in queries]
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    values, owners = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(values, kind="stable")
     values, owners = values[order], owners[order]
-    links = []
-    for query, other, hashes in rows:
+    for query, id_, group, hashes in rows:
         if query:
             continue
         found = np.frombuffer(hashes, np.uint64)
         low, high = np.searchsorted(values, found, "left"), np.searchsorted(values, found, "right")
         times = high - low
         at = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        common = np.bincount(owners[at], minlength=len(queries))
-        links += [(min(queries[k][0], other), max(queries[k][0], other))
-                  for k in np.flatnonzero(_linked(sizes, len(found), common)) if queries[k][0] != other]
-    return links
-
-
-def _links_by_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links of all blocks of a partition that is sorted by block."""
-    block, rows = None, []
-    for batch in batches:
-        links = []
-        for *key, query, id_, hashes in batch[["family", "other_block", "query_block", "query", "id", "hashes"]].itertuples(index=False, name=None):
-            if key != block:
-                links += _block_links(rows)
-                block, rows = key, []
-            rows.append((query, id_, hashes))
-        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-    yield pd.DataFrame(_block_links(rows), columns=["a", "b"], dtype="int64")
-
-
-def _late_links(lists: DataFrame, groups: DataFrame, docs: DataFrame, run_words: int, typical: int,
-                query_rows: int = 512, other_rows: int = 4096) -> DataFrame:
-    """Links (a, b) between members of lists too long for all of them to have met.
+        common = np.bincount(owners[at], minlength=len(sets))
+        similar = (common > 0) & (groups != group) & enough(sizes, len(found), common)
+        if similar.any():
+            yield ids[similar], groups[similar], id_
 
-    Lists whose largest group is the same are one family. In each family the
-    documents outside that group are compared with all its documents, in
-    blocks of bounded size that spread over the cluster.
+
+def _close_members(family: int, rows: list[tuple]) -> pd.DataFrame:
+    """Members of a block whose sketch is similar to that of a member of another group."""
+    close = set()
+    for queries, _, other in _matches(rows, _similar_sketches):
+        close.update(queries.tolist(), [other])
+    return pd.DataFrame({"family": family, "id": sorted(close)}, dtype="int64")
+
+
+def _links(family: int, rows: list[tuple]) -> pd.DataFrame:
+    """Links of a block by full sets; of several between a document and one group, which is connected already, the first."""
+    links = [(min(queries[k], other), max(queries[k], other)) for queries, groups, other in _matches(rows, _linked)
+             for k in np.unique(groups, return_index=True)[1]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _in_blocks(members: DataFrame, sets: DataFrame, judge: Callable, schema: str, query_rows: int, other_rows: int) -> DataFrame:
+    """``judge`` of blocks in which every member apart meets every member of its family once.
+
+    ``members`` has family, id, group and apart, ``sets`` id and hashes.
+    Blocks are of bounded size and spread over the cluster.
     """
-    members = (lists.where(F.col("sets") > typical).join(groups, "id", "left")
-               .select("value", "id", F.coalesce("group", "id").alias("group")))
-    family = (members.groupBy("value", "group").count().groupBy("value")
-              .agg(F.max(F.struct("count", "group"))["group"].alias("family"), F.count("*").alias("groups")).where("groups > 1"))
-    members = members.join(family, "value").select("family", "id", (F.col("group") != F.col("family")).alias("apart")).distinct().checkpoint()
-    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / other_rows).alias("others"), F.ceil(F.count_if("apart") / query_rows).alias("queries"))
-    placed = members.join(blocks, "family")
+    counts = members.groupBy("family").agg(F.ceil(F.count("*") / other_rows).alias("others"), F.ceil(F.count_if("apart") / query_rows).alias("queries"))
+    placed = members.join(counts, "family")
 
     def numbered(count: str, salt: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(salt)), F.col(count))
@@ -185,12 +190,41 @@ def _late_links(lists: DataFrame, groups: DataFrame, docs: DataFrame, run_words:
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    others = placed.select("family", "id", F.lit(False).alias("query"), numbered("others", 1).alias("other_block"), every("queries").alias("query_block"))
-    queries = placed.where("apart").select("family", "id", F.lit(True).alias("query"), every("others").alias("other_block"), numbered("queries", 2).alias("query_block"))
+    def by_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, rows = None, []
+        for batch in batches:
+            for *key, query, id_, group, hashes in batch[[*at, "query", "id", "group", "hashes"]].itertuples(index=False, name=None):
+                if key != block:
+                    if rows:
+                        yield judge(block[0], rows)
+                    block, rows = key, []
+                rows.append((query, id_, group, hashes))
+        if rows:
+            yield judge(block[0], rows)
+
+    at = ["family", "other_block", "query_block"]
+    others = placed.where("queries > 0").select("family", "id", "group", F.lit(False).alias("query"), numbered("others", 1).alias("other_block"), every("queries").alias("query_block"))
+    queries = placed.where("apart").select("family", "id", "group", F.lit(True).alias("query"), every("others").alias("other_block"), numbered("queries", 2).alias("query_block"))
+    return others.union(queries).join(sets, "id").repartition(*at).sortWithinPartitions(*at).mapInPandas(by_block, schema).distinct()
+
+
+def _late_links(lists: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, run_words: int, typical: int) -> DataFrame:
+    """Links (a, b) between members of lists too long for all of them to have met.
+
+    Lists whose largest group is the same are one family. In each family the
+    documents outside that group are compared with all its documents: first
+    by ``sketches`` (id, hashes), then those with a similar one by full sets.
+    """
+    members = (lists.where(F.col("sets") > typical).join(groups, "id", "left")
+               .select("value", "id", F.coalesce("group", "id").alias("group")))
+    family = (members.groupBy("value", "group").count().groupBy("value")
+              .agg(F.max(F.struct("count", "group"))["group"].alias("family"), F.count("*").alias("groups")).where("groups > 1"))
+    members = (members.join(family, "value").select("family", "id", "group", (F.col("group") != F.col("family")).alias("apart"))
+               .distinct().checkpoint())
+    close = _in_blocks(members, sketches, _close_members, "family long, id long", query_rows=4096, other_rows=16384)
+    members = members.join(close, ["family", "id"], "left_semi").checkpoint()
     sets = _full_sets(docs, members.select("id"), run_words)
-    block = ["family", "other_block", "query_block"]
-    return (others.union(queries).join(sets, "id").repartition(*block).sortWithinPartitions(*block)
-            .mapInPandas(_links_by_block, "a long, b long").distinct().checkpoint())
+    return _in_blocks(members, sets, _links, "a long, b long", query_rows=512, other_rows=4096).checkpoint()
 
 
 def group_near_duplicates(docs: DataFrame, run_words: int = 5, typical: int = 6) -> DataFrame:
@@ -219,7 +253,7 @@ def group_near_duplicates(docs: DataFrame, run_words: int = 5, typical: int = 6)
               .where(_alike(F.col("one"), F.col("other")) >= SIMILARITY - _SLACK).select("a", "b").checkpoint())
     links = _confirmed(likely, docs, run_words)
     groups = connected(links)
-    late = _late_links(lists, groups, docs, run_words, typical)
+    late = _late_links(lists, groups, kept.toDF("id", "hashes"), docs, run_words, typical)
     if not late.isEmpty():
         groups = connected(links.union(late))
     rep = sets.select(*(F.col(c).alias(f"set_{c}") for c in ("size", "sum", "xor")), "id")
