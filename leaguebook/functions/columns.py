@@ -1,4 +1,4 @@
-"""Column helpers shared by the operators: key text, score labels, ranks, broadcasts."""
+"""Column helpers shared by the operators: key text, score labels, ranks."""
 
 from __future__ import annotations
 
@@ -10,27 +10,12 @@ from pyspark.sql import types as T
 
 from leaguebook.session import shared_dir
 
-# Dimension tables up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 # Scores equal after rounding to this many decimals tie in every ranking.
 RANK_DIGITS = 6
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check scans at most ``max_rows + 1`` rows of a dimension table; when it
-    is larger the plan keeps a shuffle join, and adaptive execution may still
-    switch to a broadcast from runtime sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def reliable(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the cluster's checkpoint folder.
 

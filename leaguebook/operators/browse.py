@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leaguebook.functions.columns import bounded_broadcast
 
 # The four classes a roster is built from, in display order.
 POOL_CLASSES = ("scout", "soldier", "demoman", "medic")
@@ -163,7 +162,6 @@ def sample_rosters(team: DataFrame, player: DataFrame, k: int = 6, seed: int = 0
         F.xxhash64(F.lit(seed), F.col("player_id")), F.col("player_id"))
     numbered = ids.withColumn("slot", F.row_number().over(shuffled) - 1)
     sizes = ids.groupBy("tournament").agg(F.count(F.lit(1)).alias("n"))
-    sizes = bounded_broadcast(sizes)
     teams = team.select("tournament", "manager").distinct().join(sizes, "tournament")
     start = F.pmod(F.xxhash64(F.lit(seed), F.col("tournament"), F.col("manager")), F.col("n"))
     picks = teams.select(

@@ -2,13 +2,13 @@
 
 The chain is performance -> scored rows (weights) -> timed rows (match time)
 -> contract credits (interval join on tournament and player). The weights
-table is tiny and broadcast behind a size check; maps and matches grow with
-the data and are shuffle-joined on the map id, which has no hot values.
+table is tiny, so Spark broadcasts it by its size; maps and matches grow with
+the data and are joined on the map id, which has no hot values.
 
 Before any contract is credited the timed rows are reduced to one row per
 (tournament, player, map), so a map counts once instead of once per
-statistic. Contract totals then come from per-player prefix sums read at
-the contracts' start and end instants (``contract_totals``); the explicit
+statistic. Contract totals then come from per-player sums over blocks of
+days (``contract_totals``); the explicit
 pairing of contracts with maps (``contract_performances``) is kept for the
 query whose result is those pairs.
 """
@@ -17,21 +17,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from leaguebook.functions.columns import bounded_broadcast, reliable
+from leaguebook.functions.columns import reliable
 
 CONTRACT_COLUMNS = ("tournament", "manager", "player", "start_time", "end_time",
                     "purchase_price", "sale_price")
 
 
 def weights(multiplier: DataFrame) -> DataFrame:
-    """One weight per (tournament, statistic), broadcast when provably small."""
-    distinct = multiplier.select("tournament", "statistic", "multiplier").dropDuplicates(
+    """One weight per (tournament, statistic)."""
+    return multiplier.select("tournament", "statistic", "multiplier").dropDuplicates(
         ["tournament", "statistic"])
-    return bounded_broadcast(distinct)
 
 
 def score_performance(performance: DataFrame, multiplier: DataFrame) -> DataFrame:
@@ -92,104 +90,82 @@ def contract_copies(contract: DataFrame) -> DataFrame:
     return contract.groupBy(*CONTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-# Map scores are summed as exact decimals, so prefix sums can be subtracted without
-# rounding and a total never depends on the order rows arrive in.
-EXACT = T.DecimalType(38, 9)
 _EPOCH = date(1970, 1, 1)
+_PLAYER = ["tournament", "player"]
+_PERIOD = [*_PLAYER, "start_time", "end_time"]
 
 
 def _day(col: str) -> Column:
-    """Day number of a wall-clock time; any monotone bucketing of time would do."""
+    """Day number of a wall-clock time."""
     return F.datediff(F.to_date(F.col(col)), F.lit(_EPOCH))
 
 
-def cumulative_scores(per_map: DataFrame, points: DataFrame) -> DataFrame:
-    """Score and map count of each player strictly before each instant.
+def _halved(value: Column, times: Column) -> Column:
+    return F.call_function("shiftright", value, times)
+
+
+def _day_blocks(first: Column, end: Column, levels: Column) -> Column:
+    """The blocks (level, at) of 2**level days, at most two a level, that make up the days [first, end)."""
+    def at_level(level: Column) -> Column:
+        low, high = -_halved(-first, level), _halved(end, level)
+        return F.array(*(F.when((low < high) & (odd % 2 == 1), F.struct(level.alias("level"), at.alias("at")))
+                         for odd, at in ((low, low), (high, high - 1))))
+
+    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), levels), at_level)))
+
+
+def period_scores(per_map: DataFrame, periods: DataFrame) -> DataFrame:
+    """Score and number of maps of a player in each half-open period that covers any.
 
     ``per_map`` has one row per (tournament, player, map) with ``time`` and
-    ``score``; ``points`` holds (tournament, player, x). The result has one
-    row per distinct point with ``cum_score`` and ``cum_maps``, and the
-    player's whole totals ``total_s`` and ``total_n`` (NULL without maps).
-
-    Days are the buckets: per player, a running total over the days between
-    its first and last map (a window over at most the length of a season,
-    whatever the volume of data) gives everything before the point's day, and
-    an equi-join on (tournament, player, day) adds the maps earlier the same
-    day. Work is linear in points and maps; no point meets more than one
-    day's maps.
+    ``score``; ``periods`` holds distinct (tournament, player, start_time,
+    end_time). Maps of a period's first and last day are added one by one. The
+    whole days between come from sums over blocks of 1, 2, 4, ... days, so a
+    period reads about twice the logarithm of a season's days, however many
+    maps it covers. Scores are only ever added, as doubles: very large, very
+    small and non-numeric ones count as they do in a plain sum.
     """
-    pm = per_map.select("tournament", "player", "time",
-                        F.col("score").try_cast(EXACT).alias("score"), _day("time").alias("day"))
-    days = pm.groupBy("tournament", "player", "day").agg(
-        F.sum("score").alias("s"), F.count(F.lit(1)).alias("n"))
-    span = days.groupBy("tournament", "player").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-        F.sum("s").alias("total_s"), F.sum("n").alias("total_n"))
-    dense = (span.select("tournament", "player",
-                         F.explode(F.sequence("first_day", "last_day")).alias("day"))
-             .join(days, ["tournament", "player", "day"], "left"))
-    before = (Window.partitionBy("tournament", "player").orderBy("day")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    prefix = dense.select("tournament", "player", "day",
-                          F.coalesce(F.sum("s").over(before), F.lit(0).cast(EXACT)).alias("s_before"),
-                          F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"))
-    pts = points.select("tournament", "player", "x").distinct().withColumn("day", _day("x"))
-    same_day = (pts.join(pm, ["tournament", "player", "day"]).where(F.col("time") < F.col("x"))
-                .groupBy("tournament", "player", "x")
-                .agg(F.sum("score").alias("ps"), F.count(F.lit(1)).alias("pn")))
-    joined = (pts.join(span, ["tournament", "player"], "left")
-              .join(prefix, ["tournament", "player", "day"], "left")
-              .join(same_day, ["tournament", "player", "x"], "left"))
-    zero = F.lit(0).cast(EXACT)
-    cum_s = (F.when(F.col("first_day").isNull() | (F.col("day") < F.col("first_day")), zero)
-             .when(F.col("day") > F.col("last_day"), F.col("total_s"))
-             .otherwise(F.col("s_before") + F.coalesce(F.col("ps"), zero)))
-    cum_n = (F.when(F.col("first_day").isNull() | (F.col("day") < F.col("first_day")), F.lit(0))
-             .when(F.col("day") > F.col("last_day"), F.col("total_n"))
-             .otherwise(F.col("n_before") + F.coalesce(F.col("pn"), F.lit(0))))
-    return joined.select("tournament", "player", "x", cum_s.alias("cum_score"),
-                         cum_n.cast("bigint").alias("cum_maps"), "total_s", "total_n")
+    days = (per_map.groupBy(*_PLAYER, _day("time").alias("day"))
+            .agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("maps")))
+    span = days.groupBy(*_PLAYER).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    span = span.withColumn("levels", F.length(F.bin(F.col("last_day") - F.col("first_day") + 1)) - 1)
+    blocks = (days.join(span, _PLAYER)
+              .withColumn("level", F.explode(F.sequence(F.lit(0), F.col("levels"))))
+              .groupBy(*_PLAYER, "level", _halved(F.col("day") - F.col("first_day"), F.col("level")).alias("at"))
+              .agg(F.sum("score").alias("score"), F.sum("maps").alias("maps")))
+    periods = periods.where(F.col("start_time").isNotNull())
+    first = F.greatest(_day("start_time") + 1 - F.col("first_day"), F.lit(0))
+    end = F.least(_day("end_time"), F.col("last_day") + 1) - F.col("first_day")
+    whole_days = (periods.join(span, _PLAYER)
+                  .select(*_PERIOD, F.inline(_day_blocks(first, end, F.col("levels"))))
+                  .join(blocks, [*_PLAYER, "level", "at"]).select(*_PERIOD, "score", "maps"))
+    edges = F.array_distinct(F.array_compact(F.array(_day("start_time"), _day("end_time"))))
+    edge_days = (periods.withColumn("day", F.explode(edges))
+                 .join(per_map.withColumn("day", _day("time")), [*_PLAYER, "day"]).where(_covers())
+                 .select(*_PERIOD, "score", F.lit(1).cast("bigint").alias("maps")))
+    return (whole_days.unionByName(edge_days).groupBy(*_PERIOD)
+            .agg(F.sum("score").alias("score"), F.sum("maps").alias("maps")))
 
 
 def contract_totals(contract: DataFrame, timed: DataFrame, keep_unscored: bool = False) -> DataFrame:
     """Per distinct contract row: copies, score, and number of distinct maps covered.
 
-    The score over [start, end) is the player's cumulative score before the
-    end minus that before the start (the whole total for an open end), read
-    from ``cumulative_scores`` at the distinct boundary instants. Contracts
-    meet one lookup row per boundary instead of one row per map the player
-    played, so a player held by many managers costs no more than the
-    managers' contracts.
+    Totals are computed once per distinct period of a player
+    (``period_scores``), so a player held by many managers costs no more than
+    the managers' contracts.
 
     With ``keep_unscored`` a contract that covers no match stays with NULL
     score and 0 maps; by default it is dropped, as the league's views do.
     """
-    # Both intermediates feed several branches; a reliable checkpoint computes each once and
-    # keeps retried tasks from going back to the raw performance rows.
+    # Read by two branches; a reliable checkpoint computes it once and keeps retried tasks
+    # from going back to the raw performance rows.
     per_map = reliable(player_map_scores(timed))
     contracts = contract_copies(contract)
-    points = (contracts.select("tournament", "player", F.col("start_time").alias("x"))
-              .unionByName(contracts.where(F.col("end_time").isNotNull())
-                           .select("tournament", "player", F.col("end_time").alias("x"))))
-    cum = reliable(cumulative_scores(per_map, points))
-    at_start = cum.select("tournament", "player", F.col("x").alias("start_time"),
-                          F.col("cum_score").alias("s0"), F.col("cum_maps").alias("n0"))
-    at_end = cum.select("tournament", "player", F.col("x").alias("end_time"),
-                        F.col("cum_score").alias("s1"), F.col("cum_maps").alias("n1"))
-    totals = cum.select("tournament", "player", F.col("total_s").alias("s_all"),
-                        F.col("total_n").alias("n_all")).distinct()
-    joined = (contracts.join(at_start, ["tournament", "player", "start_time"], "left")
-              .join(at_end, ["tournament", "player", "end_time"], "left")
-              .join(totals, ["tournament", "player"], "left"))
-    empty = F.col("end_time").isNotNull() & (F.col("end_time") <= F.col("start_time"))
-    zero = F.lit(0).cast(EXACT)
-    s_end = F.when(F.col("end_time").isNull(), F.coalesce(F.col("s_all"), zero)).otherwise(F.col("s1"))
-    n_end = F.when(F.col("end_time").isNull(), F.coalesce(F.col("n_all"), F.lit(0))).otherwise(
-        F.col("n1"))
-    maps = F.when(empty, F.lit(0)).otherwise(n_end - F.col("n0")).cast("bigint")
-    score = F.when(maps > 0, (s_end - F.col("s0")).cast("double"))
-    out = joined.select(*CONTRACT_COLUMNS, "copies", score.alias("score"), maps.alias("maps"))
-    return out if keep_unscored else out.where(F.col("maps") > 0)
+    totals = period_scores(per_map, contract.select(*_PERIOD).distinct()).select(
+        *(F.col(c).alias(f"_of_{c}") for c in _PERIOD), "score", "maps")
+    same = [F.col(c) == F.col(f"_of_{c}") for c in _PERIOD[:-1]] + [F.col("end_time").eqNullSafe(F.col("_of_end_time"))]
+    return contracts.join(totals, same, "left" if keep_unscored else "inner").select(
+        *CONTRACT_COLUMNS, "copies", "score", F.coalesce("maps", F.lit(0)).alias("maps"))
 
 
 def contract_totals_by_pairs(contract: DataFrame, timed: DataFrame,

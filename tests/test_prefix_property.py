@@ -1,4 +1,4 @@
-"""Random small ledgers: prefix-sum contract totals equal the pairwise brute force."""
+"""Random small ledgers: contract totals from day blocks equal the pairwise brute force."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ _contracts = st.lists(st.tuples(st.sampled_from("abc"), st.sampled_from("pqr"),
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(maps=_maps, contracts=_contracts)
-def test_prefix_equals_pairs(spark, maps, contracts):
+def test_blocks_equal_pairs(spark, maps, contracts):
     # Made-up maps and holdings: players p, q, r; managers a, b, c; times on a 7-hour grid,
     # so many contracts start or end exactly at a match and several maps share an instant.
     timed = spark.createDataFrame(
