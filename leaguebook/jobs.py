@@ -85,7 +85,7 @@ def team_standings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_teams(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
-    return st.top_teams(team_standings(spark, base), k).select(
+    return st.top_teams(_team_totals(spark, base), k).select(
         "tournament", "manager", "name", "score", "rank")
 
 
