@@ -53,6 +53,11 @@ def contract_scores(spark: SparkSession, base: str) -> DataFrame:
     return sc.contract_scores(lg.contract, _timed(lg))
 
 
+def player_form(spark: SparkSession, base: str) -> DataFrame:
+    lg = League(spark, base)
+    return sc.player_form(lg.player, _timed(lg))
+
+
 def player_scores(spark: SparkSession, base: str) -> DataFrame:
     lg = League(spark, base)
     scored = sc.score_performance(lg.performance, lg.multiplier)
@@ -321,7 +326,7 @@ def feed_to_standings(spark: SparkSession, base: str) -> DataFrame:
     folder = run_dir(spark, "feed-to-standings")
     loads = ingest.write_table(ingest.performance_loads(lg.feed_documents, lg.maps, lg.matches),
                                f"{folder}/loads")
-    performance = ingest.write_table(ingest.merge_loads(lg.performance, loads),
+    performance = ingest.write_table(ingest.merge_loads(lg.performance, loads, scope="tournament"),
                                      f"{folder}/performance")
     touched = loads.select("tournament").distinct()
     timed = sc.timed_scores(performance.join(touched, "tournament", "left_semi"), lg.multiplier,
@@ -426,3 +431,19 @@ def apply_roster_changes(spark: SparkSession, base: str) -> DataFrame:
     ingest.write_table(teams, f"{folder}/team")
     ingest.write_table(contracts, f"{folder}/contract")
     return verdicts
+
+
+def roster_change_ledger(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The team and contract tables after all requests, written together to ``target`` (a new folder).
+
+    ``roster_apply.read_ledger`` gives them back as two tables.
+    """
+    lg = League(spark, base)
+    folder = run_dir(spark, "roster-ledger")
+    folded = ingest.write_table(
+        ra.fold_requests(lg.roster_requests, lg.manager, lg.tournament, lg.team, lg.contract,
+                         lg.player), f"{folder}/fold")
+    teams, contracts, _ = ra.split_fold(folded, lg.team, lg.contract)
+    ledger = target or f"{folder}/ledger"
+    ra.write_ledger(teams, contracts, ledger)
+    return spark.read.parquet(ledger)

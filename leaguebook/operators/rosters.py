@@ -177,7 +177,8 @@ def request_summary(roster_requests: DataFrame, tournament: DataFrame, team: Dat
         F.array_sort(F.collect_set(F.when(F.col("fired"), F.col("player")))).alias("fired"))
     ledger = contract.groupBy(*TEAM).agg(
         F.count_if(F.col("end_time").isNotNull()).alias("past_sales"),
-        F.sum(F.coalesce(F.col("sale_price"), F.lit(0)) - F.col("purchase_price")).alias("ledger"))
+        F.sum(F.coalesce(F.col("sale_price"), F.lit(0)) - F.col("purchase_price")).alias("ledger"),
+        F.greatest(F.max("start_time"), F.max("end_time")).alias("last_change"))
     tours = tournament.select(F.col("slug").alias("tournament"), F.col("end_time").alias("t_end"),
                               F.col("start_budget").alias("t_budget"),
                               F.col("transactions").alias("allowance"), F.lit(True).alias("_t"))
@@ -192,7 +193,7 @@ def request_summary(roster_requests: DataFrame, tournament: DataFrame, team: Dat
         "submission_id", *TEAM, "team_name", "roster", "submitted_at",
         F.col("_t").isNotNull().alias("known_tournament"),
         F.coalesce(F.col("has_team"), F.lit(False)).alias("has_team"),
-        "t_end", "allowance",
+        "t_end", "allowance", "last_change",
         F.coalesce(F.col("team_budget"), F.col("t_budget")).cast("bigint").alias("start"),
         F.coalesce(F.col("past_sales"), zero).cast("bigint").alias("past_sales"),
         F.coalesce(F.col("ledger"), zero).cast("bigint").alias("ledger"),
@@ -255,10 +256,12 @@ def preview_roster_changes(summary: DataFrame, manager: DataFrame) -> DataFrame:
     flags = _flags()
     rows = summary.join(known, "manager", "left")
     checks = {
+        "missing_team_name": F.col("team_name").isNull(),
         "unknown_manager": F.col("_m").isNull(),
         "tournament_over": _over_at(F.col("submitted_at"), F.col("t_end")),
         "unknown_tournament": ~F.col("known_tournament"),
         "unknown_player": F.size("unknown_players") > 0,
+        "stale_request": F.coalesce(F.col("submitted_at") <= F.col("last_change"), F.lit(False)),
         "over_limit": F.coalesce(flags["over_limit"], F.lit(True)),
         "over_budget": F.coalesce(flags["over_budget"], F.lit(True)),
         "bad_composition": flags["bad_composition"],

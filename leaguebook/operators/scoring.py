@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguebook.functions.columns import reliable
@@ -85,6 +85,19 @@ def player_map_scores(timed: DataFrame) -> DataFrame:
     return timed.groupBy("tournament", "player", "map", "time").agg(F.sum("score").alias("score"))
 
 
+def player_form(player: DataFrame, timed: DataFrame, maps: int = 5) -> DataFrame:
+    """Mean map score of every player over their last ``maps`` maps, after each map they scored in.
+
+    Maps follow in order of match time, then name; at the start of a season
+    ``form_maps`` tells how many there were. A window holds one player's maps.
+    """
+    recent = Window.partitionBy("tournament", "player").orderBy("time", "map").rowsBetween(1 - maps, 0)
+    per_map = (player_map_scores(timed).withColumnRenamed("score", "map_score")
+               .withColumn("form_maps", F.count(F.lit(1)).over(recent)).withColumn("form", F.avg("map_score").over(recent)))
+    return (per_map.withColumnRenamed("player", "player_id").join(player.select("tournament", "player_id"), ["tournament", "player_id"])
+            .select("tournament", "player_id", "map", "time", "map_score", "form_maps", "form"))
+
+
 def contract_copies(contract: DataFrame) -> DataFrame:
     """Distinct contract rows with the number of identical copies stored."""
     return contract.groupBy(*CONTRACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -258,3 +271,14 @@ FROM player p LEFT JOIN (
 PLAYER_SCORES_VIEW_SQL = f"""
 SELECT tournament, player_id, name, main_class, score, score_per_map FROM ({PLAYER_SCORES_SQL}) x
 """
+
+PLAYER_FORM_SQL = f"""
+WITH per_map AS (
+  SELECT tournament, player, map, time, sum(score) AS map_score FROM ({ATTACH_MATCH_TIME_SQL}) t GROUP BY ALL
+)
+SELECT p.tournament, p.player_id, m.map, m.time, m.map_score, m.form_maps, m.form
+FROM player p JOIN (
+  SELECT *, count(*) OVER recent AS form_maps, avg(map_score) OVER recent AS form FROM per_map
+  WINDOW recent AS (PARTITION BY tournament, player ORDER BY time, map ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+) m ON m.tournament = p.tournament AND m.player = p.player_id
+"""

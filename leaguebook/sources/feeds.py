@@ -32,8 +32,7 @@ _S = T.StringType()
 _OUTER = T.StructType([
     T.StructField("teams", T.MapType(_S, _S)),
     T.StructField("players", T.MapType(_S, _S)),
-    T.StructField("classkills", T.MapType(_S, _S)),
-    T.StructField("_corrupt_record", _S),
+    T.StructField("classkills", _S),
 ])
 _PLAYER = T.StructType(
     [T.StructField("team", _S),
@@ -41,7 +40,7 @@ _PLAYER = T.StructType(
                                                             T.StructField("kills", _S)])))]
     + [T.StructField(name, _S) for name in JSON_FIELDS])
 _TEAM = T.StructType([T.StructField("score", _S)])
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def distinct_documents(feed_documents: DataFrame, feed: str | None = None) -> DataFrame:
@@ -61,16 +60,23 @@ def distinct_documents(feed_documents: DataFrame, feed: str | None = None) -> Da
 
 
 def _number(text: Column) -> Column:
-    return F.trim(text).try_cast(T.DoubleType())
+    """A plain decimal number; other spellings that a cast takes, such as 12d or NaN, are NULL."""
+    digits = F.trim(text)
+    return F.when(digits.rlike(_NUMBER), digits.try_cast(T.DoubleType()))
 
 
 def json_outer(docs: DataFrame) -> DataFrame:
     """Adds ``j`` (outer JSON object) and ``json_ok``: the body is an object holding objects
-    'teams' and 'players'."""
-    parsed = docs.withColumn("j", F.from_json(F.col("body"), _OUTER, _PERMISSIVE))
-    ok = (F.col("body").isNotNull() & F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
+    'teams' and 'players'.
+
+    The body is read as the only element of an array: the reader stops after a complete value,
+    so text behind the object would pass unseen otherwise.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(_OUTER))
+    parsed = docs.withColumn("_listed", listed).withColumn("j", F.get("_listed", F.lit(0)))
+    ok = (F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$") & (F.size("_listed") == 1)
           & F.col("j.teams").isNotNull() & F.col("j.players").isNotNull())
-    return parsed.withColumn("json_ok", F.coalesce(ok, F.lit(False)))
+    return parsed.withColumn("json_ok", F.coalesce(ok, F.lit(False))).drop("_listed")
 
 
 def parse_match_json(feed_documents: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def parse_match_json(feed_documents: DataFrame) -> DataFrame:
     victim-class kills and the 23 direct fields as numbers (NULL when absent or not numeric)."""
     docs = json_outer(distinct_documents(feed_documents, "json")).where("json_ok")
     players = docs.select("doc_id", "map", F.col("j.teams").alias("teams"),
-                          F.col("j.classkills").alias("ck"),
+                          F.from_json("j.classkills", T.MapType(_S, _S)).alias("ck"),
                           F.explode(F.col("j.players")).alias("player", "raw"))
     p = players.withColumn("p", F.from_json(F.col("raw"), _PLAYER, {"mode": "PERMISSIVE"}))
     team = F.col("p.team")

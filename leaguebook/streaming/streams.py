@@ -134,6 +134,9 @@ def roster_batch(lg: League, state: LedgerState):
             root = f"{state.versions}/batch_id={previous}"
             team = spark.read.schema(lg.team.schema).parquet(f"{root}/team")
             contract = spark.read.schema(lg.contract.schema).parquet(f"{root}/contract")
+            judged = (spark.read.schema("submission_id bigint, batch_id bigint").parquet(state.verdicts)
+                      .where(F.col("batch_id") < batch_id).select("submission_id"))
+            batch = batch.join(judged, "submission_id", "left_anti").select(batch.columns)
         folded = ra.fold_requests(batch, lg.manager, lg.tournament, team, contract, lg.player)
         root = f"{state.versions}/batch_id={batch_id}"
         folded.write.mode("overwrite").parquet(f"{root}/fold")

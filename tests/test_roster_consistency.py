@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from leaguebook.operators import rosters as ro
 from leaguebook.plans import roster_apply as ra
 from leaguebook.sources.tables import League
@@ -54,10 +52,6 @@ def test_single_request_teams_follow_the_preview(spark, sf001):
     verdict = {r.submission_id: r.verdict for r in verdicts.collect()}
     summary = ro.request_summary(mine, lg.tournament, lg.team, lg.contract, lg.player)
     preview = {r.submission_id: r for r in ro.preview_roster_changes(summary, lg.manager).collect()}
-    names = mine.select("submission_id", F.col("team_name").isNull().alias("no_name")).collect()
-    no_name = {r.submission_id for r in names if r.no_name}
     assert preview
     for sid, p in preview.items():
-        if sid in no_name or verdict[sid] == "stale_request":
-            continue
         assert (verdict[sid] == "accepted") == p.can_send, (sid, verdict[sid])
