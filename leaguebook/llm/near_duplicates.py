@@ -27,6 +27,7 @@ from leaguebook.session import shared_dir
 SKETCH = 40
 SIMILARITY = 0.8
 MAX_BROADCAST_IDS = 2_000_000  # 16 MB; texts of more documents are found by a shuffle
+_TOP_BIT = np.uint64(1 << 63)
 _SLACK = 0.25  # four standard errors of a similarity estimated from a sketch
 
 
@@ -36,7 +37,10 @@ def _sets(part: pa.RecordBatch, run_words: int) -> list[np.ndarray]:
 
 
 def _sketched(docs: DataFrame, run_words: int) -> DataFrame:
-    """doc_id, n_shingles, a checksum of the set in two parts, and its smallest hashes in ascending order."""
+    """doc_id, n_shingles, a checksum of the set in two parts, and its smallest hashes in ascending order.
+
+    Kept hashes have their top bit flipped, so that Spark's signed order is the order they were picked in.
+    """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
@@ -46,7 +50,7 @@ def _sketched(docs: DataFrame, run_words: int) -> DataFrame:
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([int(s.sum()) for s in signed], pa.int64()),
                     pa.array([int(np.bitwise_xor.reduce(mix(s)).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
-                    pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "sum", "xor", "kept"])
+                    pa.array([(s[:SKETCH] ^ _TOP_BIT).view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "sum", "xor", "kept"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sketch, "doc_id long, n_shingles long, sum long, xor long, kept array<long>")

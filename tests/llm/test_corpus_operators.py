@@ -75,6 +75,15 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs):
     assert near_duplicates.group_near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_shortened_copies_equal_all_pairs(spark):
+    texts = [_words(k, 61) for k in range(300)]
+    rows = [(2 * k + cut, " ".join(text[:49] if cut else text)) for k, text in enumerate(texts) for cut in (0, 1)]
+    sets = [set(zip(t.split(), t.split()[1:])) for _, t in rows]
+    linked = {a + 1: a for a in range(0, len(rows), 2) if 100 * len(sets[a] & sets[a + 1]) >= 80 * len(sets[a] | sets[a + 1])}
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), run_words=2).collect()
+    assert len(linked) > 250 and {r.doc_id: r.component_id for r in found if not r.kept} == linked
+
+
 def test_mix_reaches_targets(spark, odd_docs):
     pick = random.Random(5)
     rows = [(i, "w " * pick.randint(0, 300), None if i % 9 == 8 else f"s{pick.choice([0, 1, 1, 1, 2, 3])}") for i in range(900)]
