@@ -4,7 +4,9 @@ A text becomes a vector of letter trigram weights (log count times inverse
 document frequency, hashed to a fixed width, length one). Spherical k-means
 splits each language's labelled sample into a few centroids; a text takes the
 language of the centroid with the highest cosine and is rejected when even
-that one is too far away.
+that one is too far away. Cosines grow with the text, in foreign languages
+too, so how far is too far is learned by size: from labelled texts, and their
+beginnings, that the centroids they are compared with have not seen.
 """
 
 from __future__ import annotations
@@ -54,12 +56,15 @@ def trigram_counts(text: str | None, piece: int = 1 << 20) -> np.ndarray:
 
 @dataclass
 class CentroidModel:
-    """Centroids as rows; ``languages`` names the language of each."""
+    """Centroids as rows; ``languages`` names the language of each.
+
+    ``least_cosines`` has the lowest cosine accepted for texts with 1, 2-3, 4-7, ... distinct trigrams.
+    """
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    max_distance: float
+    least_cosines: np.ndarray
 
     def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index and cosine of the nearest centroid for each row of trigram counts."""
@@ -75,7 +80,32 @@ class CentroidModel:
         best, score = self.nearest(counts) if self.languages else (np.zeros(len(counts), int), np.zeros(len(counts)))
         names = [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
         score = np.where(known, score, 0).astype(np.float64)
-        return names, score, ~known | (1 - score > self.max_distance)
+        return names, score, ~known | (score < self.least_cosines[_size_class(np.count_nonzero(counts, axis=1))])
+
+
+def _size_class(distinct: np.ndarray) -> np.ndarray:
+    """Number of times that a count of distinct trigrams can be halved."""
+    return np.log2(np.maximum(distinct, 1)).astype(int)
+
+
+def _beginnings(text: str) -> list[str]:
+    """The text and its first 8, 16, 32, ... characters."""
+    return [text, *(text[:1 << k] for k in range(3, (len(text) - 1).bit_length()))]
+
+
+def _least_cosines(sizes: np.ndarray, cosines: np.ndarray, max_distance: float) -> np.ndarray:
+    """The lowest cosine to accept in each size class, from those of labelled texts.
+
+    It is a third to a half of what all but one in 500 texts reach: short
+    texts scatter more, so the lower that is, the more room is left below.
+    A class without texts takes the value of the one before it.
+    """
+    least = np.full(WIDTH.bit_length(), 1 - max_distance)
+    for k in range(len(least)):
+        found = cosines[sizes == k]
+        usual = np.quantile(found, 0.002) if len(found) else 0
+        least[k] = max(1 - max_distance, usual * np.clip(usual, 1 / 3, 1 / 2)) if len(found) else least[max(k - 1, 0)]
+    return least
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -98,7 +128,8 @@ def fit_centroids(labelled: DataFrame, per_language: int = 400, centroids: int =
 
     About ``per_language`` rows of each language are used, picked by a hash of
     doc_id; rows without a language or a letter teach nothing. No usable row
-    gives a model without centroids.
+    gives a model without centroids. Texts beyond ``max_distance`` (1 - cosine)
+    are rejected at any size, longer ones from the distance learned for theirs.
     """
     spark = labelled.sparkSession
     shared_dir(spark)
@@ -109,32 +140,46 @@ def fit_centroids(labelled: DataFrame, per_language: int = 400, centroids: int =
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [trigram_counts(t) for t in batch.column("text").to_pylist()]
-            grams = [np.flatnonzero(r) for r in rows]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("lang"), pa.array(grams, pa.list_(pa.int64())),
-                pa.array([r[g] for r, g in zip(rows, grams)], pa.list_(pa.int64()))], ["doc_id", "lang", "grams", "counts"])
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1)
+                rows = [trigram_counts(t) for t in _beginnings(row.column("text")[0].as_py())]
+                grams, same = [np.flatnonzero(r) for r in rows], pa.array(np.zeros(len(rows), np.int64))
+                yield pa.RecordBatch.from_arrays([
+                    row.column("doc_id").take(same), row.column("lang").take(same), pa.array([k == 0 for k in range(len(rows))]),
+                    pa.array(grams, pa.list_(pa.int64())), pa.array([r[g] for r, g in zip(rows, grams)], pa.list_(pa.int64()))],
+                    ["doc_id", "lang", "whole", "grams", "counts"])
 
     id_type = labelled.schema["doc_id"].dataType.simpleString()
-    sample = (picked.select("doc_id", "lang", "text").mapInArrow(sparse, f"doc_id {id_type}, lang string, grams array<long>, counts array<long>")
+    sample = (picked.select("doc_id", "lang", "text").mapInArrow(sparse, f"doc_id {id_type}, lang string, whole boolean, grams array<long>, counts array<long>")
               .where("size(grams) > 0").checkpoint())
-    seen = sample.select(F.explode("grams").alias("gram")).groupBy("gram").count().toPandas()  # WIDTH rows at most
-    total = sample.count()
+    seen = sample.where("whole").select(F.explode("grams").alias("gram")).groupBy("gram").count().toPandas()  # WIDTH rows at most
+    total = sample.where("whole").count()
     frequency = np.zeros(WIDTH)
     frequency[seen["gram"]] = seen["count"]
     idf = (np.log((1 + total) / (1 + frequency)) + 0.1).astype(np.float32)
 
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
-        rows = np.zeros((len(group), WIDTH), dtype=np.float32)
-        for row, grams, counts in zip(rows, *(group.sort_values("doc_id")[c] for c in ("grams", "counts"))):
+        whole = group[group["whole"]].sort_values("doc_id")
+        rows = np.zeros((len(whole), WIDTH), dtype=np.float32)
+        for row, grams, counts in zip(rows, whole["grams"], whole["counts"]):
             row[grams] = np.log1p(counts)
-        centres = _cluster(_unit(rows * idf), centroids)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "part": range(len(centres)), "centre": list(centres)})
-
-    fitted = (sample.groupBy("lang").applyInPandas(cluster, "lang string, part int, centre array<float>")
+        rows = _unit(rows * idf)
+        centres, sizes, cosines = _cluster(rows, centroids), [], []
+        if len(rows) > 1:
+            half, unseen = _cluster(rows[::2], centroids), group[group["doc_id"].isin(whole["doc_id"].iloc[1::2])]
+            for grams, counts in zip(unseen["grams"], unseen["counts"]):
+                weights = np.log1p(counts) * idf[grams]
+                sizes.append(len(grams))
+                cosines.append((half[:, grams] @ weights).max() / np.linalg.norm(weights))
+        parts = len(centres)
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "part": range(parts), "centre": list(centres),
+                             "sizes": [sizes, *[[]] * (parts - 1)], "cosines": [cosines, *[[]] * (parts - 1)]})
+
+    fitted = (sample.groupBy("lang").applyInPandas(cluster, "lang string, part int, centre array<float>, sizes array<int>, cosines array<double>")
               .toPandas().sort_values(["lang", "part"]))
+    sizes, cosines = (np.concatenate([np.zeros(0), *fitted[c]]) for c in ("sizes", "cosines"))
     return CentroidModel(idf, np.array(fitted["centre"].tolist(), dtype=np.float32).reshape(-1, WIDTH),
-                         fitted["lang"].tolist(), max_distance)
+                         fitted["lang"].tolist(), _least_cosines(_size_class(sizes), cosines, max_distance))
 
 
 def identify_languages(docs: DataFrame, model: CentroidModel) -> DataFrame:
@@ -143,7 +188,7 @@ def identify_languages(docs: DataFrame, model: CentroidModel) -> DataFrame:
     ``score`` is the cosine to the nearest centroid. A text that is NULL or
     has no letter, or any text under a model without centroids, is ``und``
     with score 0 and rejected; other texts keep their nearest language and
-    are rejected beyond the model's largest distance (1 - cosine).
+    are rejected below the model's least cosine for their size.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -51,6 +51,14 @@ def test_languages_of_held_out_texts(spark, odd_docs):
     assert languages.keep_identified(odd_docs, model).where("doc_id IN (900, 901, 902, 905)").isEmpty()
 
 
+def test_foreign_texts_of_any_length_are_rejected(spark):
+    rows = [(i, " ".join(_words(i, 5 + 3 * i, "abcdefg" if i % 2 else "mnopqrst")), "ab"[i % 2]) for i in range(200)]
+    model = languages.fit_centroids(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    lengths = (20, 100, 500, 2000, 10_000)
+    assert all(model.judge([" ".join(_words(n, n, "αβγδεζηθικλμνξοπρστυφχψω")) for n in lengths])[2])
+    assert not any(model.judge([" ".join(_words(-n, n, "abcdefg")) for n in (2, *lengths)])[2])
+
+
 def test_near_duplicates_equal_all_pairs(spark, odd_docs):
     pick, rows = random.Random(3), []
     for base in range(12):
