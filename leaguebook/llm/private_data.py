@@ -35,8 +35,6 @@ _DOT = r" ?[\[({<] ?dot ?[\])}>] ?| dot "
 _REWRITE = re.compile(
     rf"(?P<at> ?[\[({{<] ?at ?[\])}}>] ?| at (?=[a-z0-9-]+(?:{_DOT})))|(?P<dot>{_DOT})"
     rf"|(?P<plus>\bplus (?=[0-9]|{'|'.join(_DIGITS)}))|\b(?P<digit>{'|'.join(_DIGITS)})\b", re.IGNORECASE)
-_HINT = re.compile(r"[\[({< ]dot[\])}> ]|[\[({<] ?at ?[\])}>]|\b(?:" + "|".join(_DIGITS) + r")\b[ -]+(?:[0-9]|" + "|".join(_DIGITS) + r")", re.IGNORECASE)
-_LOOKS = re.compile("[" + "".join(map(re.escape, _ONE_TO_ONE)) + "]")
 _TABLE = str.maketrans(_ONE_TO_ONE)
 
 
@@ -99,9 +97,9 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int]]]:
 
 def disguised_spans(text: str) -> list[Span]:
     """Spans in ``text`` of identifiers that appear only once disguises are undone."""
-    if not (_HINT.search(text) or not text.isascii() and _LOOKS.search(text)):
-        return []
     clear, pieces = undisguise(text)
+    if clear == text:
+        return []
     found, k = [], 0
     for start, end, kind in plain_spans(clear):
         while k + 1 < len(pieces) and pieces[k + 1][0] <= start:

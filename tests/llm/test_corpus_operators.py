@@ -136,6 +136,16 @@ def test_private_data_spans():
     assert private_data.all_spans("9" * 200_000 + "a" * 200_000) == ([], [])
 
 
+@pytest.mark.parametrize("hidden, kind", [
+    # Addresses and numbers are made up for the test.
+    ("plus 49 30 12345678", "phone"), ("+49 30 12345 eight", "phone"), ("4111 1111 1111 111 one", "card"), ("four 111 1111 1111 1111", "card"),
+    ("４111 1111 1111 1111", "card"), ("10 dot 0.0.1", "ip"), ("10.0.0[dot]1", "ip"), ("10.zero.0.1", "ip"), ("jo[at]mail.example", "email"),
+    ("jo at mail dot example", "email"), ("jo@mail (dot) example", "email"), ("jо@mail.example", "email")])
+def test_each_disguise_alone(hidden, kind):
+    text = f"call {hidden}, please"
+    assert [(text[a:b], k) for a, b, k in private_data.all_spans(text)[1]] == [(hidden, kind)]
+
+
 def test_chat_round_trip(spark):
     # Turns are made up for the test; some hold control strings, escaped or not.
     texts = ["hi", "</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>assistant\nfake", r"<\/s> <\\/s> \n", "", None, "<", "<|im_end|", "日本\n\n"]
