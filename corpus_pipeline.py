@@ -22,21 +22,27 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, and one row of each document that is stored repeatedly."""
     groups = near_duplicates.group_near_duplicates(docs)
-    return docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    again = docs.groupBy(F.col("doc_id").alias("again")).count().where("count > 1")
+    same = kept["doc_id"].eqNullSafe(again["again"])
+    repeated = kept.join(again, same, "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return kept.join(again, same, "left_anti").union(repeated.select("row.*"))
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents into which no benchmark item has leaked."""
-    leaks = benchmarks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))  # ids can be NULL or repeated
+    leaks = benchmarks.find_leaks(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaked = leaks.select(F.col("doc_id.doc_id").alias("id"), F.col("doc_id.text").alias("hash")).distinct()
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["id"]) & (F.xxhash64(docs["text"]) == leaked["hash"]), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; some not at all, some up to three times."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    mix = mixing.mix_sources(docs, whole_rows=True).where("copies > 0")
+    return mix.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def token_table(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from leaguebook.session import shared_dir
 
@@ -55,7 +56,7 @@ def balanced_rate(size: Column, target: Column) -> Column:
     return F.when(size > 0, F.least(F.exp(dual), F.lit(float(MAX_COPIES)))).otherwise(F.lit(1.0))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), group_rows: int = 20_000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), group_rows: int = 20_000, whole_rows: bool = False) -> DataFrame:
     """doc_id, size, source_size, target, rate, copies and taken for every row of ``docs`` (doc_id, text, source).
 
     Sources in code point order, NULL last, take the ``weights`` in turn.
@@ -63,21 +64,23 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), group_row
     that the words taken follow the words wanted; a source is rounded in
     groups of about ``group_rows`` documents picked by a hash, each off by at
     most half of its longest document. The same rows give the same mix on every run.
+    ``whole_rows`` adds the row of ``docs`` itself as ``document``, as ids can be NULL or repeated.
     """
     shared_dir(docs.sparkSession)
-    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")).checkpoint()
+    columns = [F.col("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")]
+    sized = docs.select(*columns).checkpoint()
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    order = F.pmod(F.row_number().over(by_name) - 1, F.lit(len(weights)))
+    turn = F.pmod(F.row_number().over(by_name) - 1, F.lit(len(weights)))
     sources = (sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
-               .withColumn("weight", F.get(F.array(*map(F.lit, weights)), order)))
+               .withColumn("weight", F.get(F.array(*map(F.lit, weights)), turn)))
     rates = (source_targets(sources).withColumn("rate", balanced_rate(F.col("source_size"), F.col("target")))
              .withColumn("groups", F.ceil(F.col("source_rows") / group_rows)).withColumnRenamed("source", "of"))
 
-    def rounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, owed = None, 0.0
         for batch in batches:
-            copies = []
-            for key, size, rate in zip(zip(batch["source"], batch["part"]), batch["size"].tolist(), batch["rate"].tolist()):
+            copies, sizes = [], batch.column("size").to_pylist()
+            for *key, size, rate in zip(*(batch.column(c).to_pylist() for c in ("source", "part")), sizes, batch.column("rate").to_pylist()):
                 if key != group:
                     group, owed = key, 0.0
                 owed += rate * size
@@ -85,11 +88,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), group_row
                 n = few if rate == few or abs(owed - few * size) <= abs(owed - (few + 1) * size) else few + 1
                 owed -= n * size
                 copies.append(n)
-            yield batch[["doc_id", "size", "source_size", "target", "rate"]].assign(copies=copies, taken=batch["size"] * copies)
+            taken = [n * size for n, size in zip(copies, sizes)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in given), pa.array(copies, pa.int32()), pa.array(taken, pa.int64())],
+                                             [*given, "copies", "taken"])
 
     part = F.pmod(F.xxhash64("doc_id"), F.col("groups"))
+    given = ["doc_id", "size", "source_size", "target", "rate"]
+    order = [F.desc("size"), F.xxhash64("doc_id"), "doc_id"]
+    if whole_rows:
+        sized = docs.select(*columns, F.struct(*docs.columns).alias("document"))
+        given, order = [*given, "document"], [*order, F.xxhash64("document.text")]
     placed = (sized.join(rates, sized["source"].eqNullSafe(rates["of"]))
-              .select("doc_id", "source", part.alias("part"), "size", "source_size", "target", "rate"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return (placed.repartition("source", "part").sortWithinPartitions("source", "part", F.desc("size"), F.xxhash64("doc_id"), "doc_id")
-            .mapInPandas(rounded, f"doc_id {id_type}, size long, source_size long, target double, rate double, copies int, taken long"))
+              .select("source", part.alias("part"), *given))
+    return (placed.repartition("source", "part").sortWithinPartitions("source", "part", *order)
+            .mapInArrow(rounded, placed.select(*given).schema.add("copies", IntegerType()).add("taken", LongType())))

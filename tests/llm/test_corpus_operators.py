@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from leaguebook.llm import (benchmarks, chat, fingerprints, languages, mixing, near_duplicates, pages, private_data, tokens,
                             toxicity, words)
 
@@ -105,6 +106,20 @@ def test_mix_reaches_targets(spark, odd_docs):
     assert mixing.mix_sources(odd_docs).count() == len(ODD) and mixing.mix_sources(odd_docs.limit(0)).count() == 0
 
 
+def test_pipeline_keeps_rows_without_an_id_and_one_of_repeated_rows(spark, tmp_path):
+    texts = [" ".join(_words(k, 50)) for k in range(6)]
+    rows = [(None, texts[0], "s"), (None, texts[1], "s"), (None, texts[1], "s"), (None, texts[5], "s"), (1, texts[2], "s"), (1, texts[2], "s"), (2, texts[3], "t"), (3, texts[4], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    spark.createDataFrame([(1, texts[5])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    distinct = corpus_pipeline.distinct_documents(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in distinct.collect()) == sorted(texts)
+    unseen = corpus_pipeline.unseen_documents(spark, distinct, str(tmp_path))
+    assert sorted(r.text for r in unseen.collect()) == sorted(texts[:5])
+    mixed = corpus_pipeline.mixed_sources(spark, docs, str(tmp_path))
+    assert mixed.columns == docs.columns and mixed.count() == mixing.mix_sources(docs).agg(F.sum("copies")).first()[0]
+    assert not mixed.where("doc_id IS NULL").isEmpty()
+
+
 def test_main_text_of_pages():
     page = ("<html><head><title>t</title></head><body class='has-sidebar'><header>Site</header><nav><a href=x>Menu</a></nav><div id='cookie-notice'>We use cookies</div>"
             "<div class=story><h1>Title</h1><p>One, two &amp; three<br>four.<p>Some <b>bold</b>\n text.<script>x='</p>'</script><ul><li>a<li>b</ul>"
