@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaguebook.llm import benchmarks, languages, mixing, near_duplicates, pages, private_data, tokens, toxicity
+from leaguebook.llm import benchmarks, embedding_duplicates, languages, mixing, near_duplicates, pages, private_data, tokens, toxicity, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,13 @@ def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of toxic language in all documents, learned from the labelled ones."""
     docs = _table(spark, folder, "documents")
     return toxicity.rate_severity(docs, toxicity.learn_severity(docs, _table(spark, folder, "labels")))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embedding vectors of one label that point in nearly the same direction."""
+    return embedding_duplicates.link_similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embedding vectors on their 16 leading components, scaled to equal variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
