@@ -21,6 +21,7 @@ from leaguebook.session import shared_dir
 
 SCALE, SHIFT = 64, 1_000_000
 _BLOCK = 4096
+_TASK = 16384  # vectors that a task passes over at least; there are many passes, each short
 _LIMIT = float(1 << 40)  # larger components count as this
 
 
@@ -72,7 +73,8 @@ def fit_list(numbers: DataFrame, width: int) -> FitList:
                 part = _numbers(batch.column("numbers").slice(start, _BLOCK), width)
                 yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()), pa.array([len(part)], pa.int64())], ["block", "rows"])
 
-    blocks = numbers.select("numbers").distinct().mapInArrow(pack, "block binary, rows long").checkpoint()
+    distinct = numbers.select("numbers").distinct().checkpoint()
+    blocks = distinct.coalesce(distinct.count() // _TASK + 1).mapInArrow(pack, "block binary, rows long").checkpoint()
 
     def sums(batch: pa.RecordBatch) -> np.ndarray:
         return sum(np.frombuffer(b, np.int64).reshape(-1, width).sum(axis=0) for b in batch.column("block").to_pylist())
@@ -98,13 +100,13 @@ def lowest_eigenvalue(times: Callable[[np.ndarray], np.ndarray], width: int, ste
     return max(values[0] - beside[-1] * abs(parts[-1, 0]), 0.0)
 
 
-def leading_components(times: Callable[[np.ndarray], np.ndarray], width: int, wanted: int, degree: int = 10, rounds: int = 40,
+def leading_components(times: Callable[[np.ndarray], np.ndarray], width: int, wanted: int, degree: int = 6, rounds: int = 60,
                        exact: float = 2e-15) -> tuple[np.ndarray, np.ndarray]:
     """The ``wanted`` largest eigenvalues and their unit eigenvectors (as columns) of the matrix that ``times`` multiplies by.
 
     Ends when every remainder is below ``exact`` times the largest eigenvalue, or as small as rounding lets it get.
     """
-    size = min(width, 2 * wanted)
+    size = min(width, 3 * wanted)
     block = np.linalg.qr(np.random.default_rng(1).standard_normal((width, size)))[0]
     floor, last = (lowest_eigenvalue(times, width) if size < width else 0.0), np.inf
     for _ in range(rounds):
@@ -120,9 +122,12 @@ def leading_components(times: Callable[[np.ndarray], np.ndarray], width: int, wa
         if size < width:
             middle, half = (values[-1] + floor) / 2, max((values[-1] - floor) / 2, 1e-9 * values[0])
             scale = half / (values[0] - middle)  # keeps the largest part near 1
+            # The largest part may outgrow the smallest wanted one only as far as rounding allows.
+            spread = np.arccosh(1 / scale) - np.arccosh(max((values[wanted - 1] - middle) / half, 1))
+            steps = max(int(min(degree, np.log(1e8) / max(spread, 1e-9))), 1)
             before, step = block, scale
             block = (image - middle * block) * (step / half)
-            for _ in range(degree - 1):
+            for _ in range(steps - 1):
                 next_step = 1 / (2 / scale - step)
                 before, block = block, (times(block) - middle * block) * (2 * next_step / half) - before * (step * next_step)
                 step = next_step
