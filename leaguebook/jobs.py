@@ -19,7 +19,7 @@ from leaguebook.operators import rosters as ro
 from leaguebook.operators import scoring as sc
 from leaguebook.operators import snapshots as sn
 from leaguebook.operators import standings as st
-from leaguebook.plans import ingest
+from leaguebook.plans import ingest, loading, rounds
 from leaguebook.plans import roster_apply as ra
 from leaguebook.plans import totals as tt
 from leaguebook.session import run_dir
@@ -319,6 +319,17 @@ def ingest_performance(spark: SparkSession, base: str) -> DataFrame:
     return ingest.write_table(merged, run_dir(spark, "performance"))
 
 
+def load_league(spark: SparkSession, base: str, target: str | None = None,
+                loaded_at: datetime | None = None) -> DataFrame:
+    """Load the raw tables into the clean store at ``target``; returns what was stored, loaded and rejected."""
+    return loading.load_league(spark, base, target or run_dir(spark, "league-store"), loaded_at or datetime.now())
+
+
+def league_update(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """One league round; its state is published at ``target``, from where the next round goes on."""
+    return rounds.update_league(spark, base, target or run_dir(spark, "league-state"))
+
+
 def feed_to_standings(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the documents, merge them into performance, refresh the totals of the
     tournaments they touch and return those tournaments' standings."""

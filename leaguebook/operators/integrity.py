@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguebook.functions.columns import key_text
@@ -50,6 +50,20 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+_HOLDING = ["tournament", "manager", "player"]
+
+
+def overlaps_another(among: Column) -> Column:
+    """Whether a contract row's period overlaps that of another row of its team and player, both of them in ``among``."""
+    end, start = F.col("end_time"), F.col("start_time")
+    held = F.coalesce(among & (end.isNull() | (end > start)), F.lit(False))  # empty periods overlap nothing
+    until = F.coalesce(end, F.lit("9999-12-31 23:59:59.999999").cast("timestamp_ntz"))
+    order = Window.partitionBy(*_HOLDING, held).orderBy("start_time", until)
+    earlier = F.max(until).over(order.rowsBetween(Window.unboundedPreceding, -1)) > start
+    later = F.lead("start_time").over(order) < until
+    return held & (F.coalesce(earlier, F.lit(False)) | F.coalesce(later, F.lit(False)))
+
+
 def overlapping_contracts(contract: DataFrame) -> DataFrame:
     """Unordered pairs of contracts of one team and player whose half-open periods overlap.
 

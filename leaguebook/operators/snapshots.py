@@ -21,6 +21,11 @@ RETENTION = timedelta(minutes=20)
 FRESHNESS = timedelta(minutes=5)
 
 
+def latest_load() -> list[Column]:
+    """Order in which the load to keep comes first: latest, then greatest value, NULL last."""
+    return [F.col("loaded_at").desc(), F.col("value").desc_nulls_last()]
+
+
 def merge_performance(performance: DataFrame) -> DataFrame:
     """Upsert loads by (map, tournament, player, statistic): the latest ``loaded_at`` wins,
     then the greatest value, NULL below every number.
@@ -31,8 +36,7 @@ def merge_performance(performance: DataFrame) -> DataFrame:
     are identical rows, so the pick is deterministic in content.
     """
     keys = list(PERFORMANCE_KEY)
-    order = Window.partitionBy(*keys).orderBy(F.col("loaded_at").desc(),
-                                             F.col("value").desc_nulls_last())
+    order = Window.partitionBy(*keys).orderBy(*latest_load())
     return (performance.select("map", "tournament", "player", "statistic", "value", "loaded_at")
             .withColumn("_pick", F.row_number().over(order))
             .where(F.col("_pick") == 1).drop("_pick"))
