@@ -13,10 +13,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from leaguebook.operators import browse as br
+from leaguebook.operators import history as hi
 from leaguebook.operators import integrity as ig
 from leaguebook.operators import match_stats as ms
 from leaguebook.operators import rosters as ro
 from leaguebook.operators import scoring as sc
+from leaguebook.operators import scouting as so
 from leaguebook.operators import snapshots as sn
 from leaguebook.operators import standings as st
 from leaguebook.plans import ingest, loading, rounds
@@ -128,6 +130,26 @@ def contract_value(spark: SparkSession, base: str) -> DataFrame:
     return st.contract_value(sc.contract_scores(lg.contract, _timed(lg)))
 
 
+def team_score_timeline(spark: SparkSession, base: str) -> DataFrame:
+    lg = League(spark, base)
+    return hi.team_score_timeline(lg.team, lg.contract, _timed(lg), lg.matches)
+
+
+def player_ownership(spark: SparkSession, base: str) -> DataFrame:
+    lg = League(spark, base)
+    return hi.player_ownership(lg.player, lg.team, lg.contract, lg.performance, lg.maps, lg.matches)
+
+
+def best_roster(spark: SparkSession, base: str) -> DataFrame:
+    lg = League(spark, base)
+    return so.best_roster(lg.tournament, lg.player, _player_scores_full(spark, base))
+
+
+def best_transfer(spark: SparkSession, base: str) -> DataFrame:
+    lg = League(spark, base)
+    return so.best_transfer(lg.team, lg.tournament, lg.contract, lg.player, _player_scores_full(spark, base))
+
+
 # ---- browse --------------------------------------------------------------------------------
 
 HOT_TOURNAMENT = "grand-sixes-open"

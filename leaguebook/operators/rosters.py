@@ -28,7 +28,7 @@ def with_roster(requests: DataFrame) -> DataFrame:
     return distinct_requests(requests).where(F.col("roster").isNotNull())
 
 
-def _player_info(player: DataFrame) -> DataFrame:
+def player_info(player: DataFrame) -> DataFrame:
     return player.select("tournament", F.col("player_id").alias("player"), "main_class", "price",
                          "real_team").dropDuplicates(["tournament", "player"])
 
@@ -43,7 +43,7 @@ def roster_elements(requests: DataFrame, player: DataFrame, contract: DataFrame)
     elements = requests.select("submission_id", *TEAM,
                                F.explode(F.array_distinct("roster")).alias("player"))
     held = held_players(contract).withColumn("held", F.lit(True))
-    return (elements.join(_player_info(player).withColumn("found", F.lit(True)),
+    return (elements.join(player_info(player).withColumn("found", F.lit(True)),
                           ["tournament", "player"], "left")
             .join(held, [*TEAM, "player"], "left")
             .select("submission_id", *TEAM, "player",
@@ -56,7 +56,7 @@ def open_rows_vs_roster(requests: DataFrame, contract: DataFrame, player: DataFr
     """One row per request and open contract row of its team; ``fired`` when not in the roster."""
     open_rows = (contract.where(F.col("end_time").isNull())
                  .select(*TEAM, "player", "start_time", "purchase_price")
-                 .join(_player_info(player).select("tournament", "player", "price"),
+                 .join(player_info(player).select("tournament", "player", "price"),
                        ["tournament", "player"], "left"))
     return (requests.select("submission_id", *TEAM, "roster", "submitted_at")
             .join(open_rows, TEAM)
@@ -92,7 +92,7 @@ def check_known_entities(roster_requests: DataFrame, tournament: DataFrame,
                       .withColumn("_t", F.lit(True))
     elements = reqs.select("submission_id", "tournament",
                            F.explode(F.array_distinct("roster")).alias("player"))
-    unknown = (elements.join(_player_info(player).select("tournament", "player"),
+    unknown = (elements.join(player_info(player).select("tournament", "player"),
                              ["tournament", "player"], "left_anti")
                .groupBy("submission_id")
                .agg(F.array_sort(F.collect_list("player")).alias("unknown_players")))

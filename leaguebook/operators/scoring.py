@@ -62,7 +62,7 @@ def timed_scores(performance: DataFrame, multiplier: DataFrame, maps: DataFrame,
     return attach_match_time(score_performance(performance, multiplier), maps, matches)
 
 
-def _covers(time_col: str = "time"):
+def covers(time_col: str = "time"):
     t = F.col(time_col)
     return (F.col("start_time") <= t) & (F.col("end_time").isNull() | (t < F.col("end_time")))
 
@@ -75,7 +75,7 @@ def contract_performances(contract: DataFrame, timed: DataFrame) -> DataFrame:
     """
     c = contract.select("tournament", "manager", "player", "start_time", "end_time")
     t = timed.select("tournament", "player", "map", "statistic", "score", "time")
-    return (c.join(t, ["tournament", "player"]).where(_covers())
+    return (c.join(t, ["tournament", "player"]).where(covers())
             .select("tournament", "manager", "player", "start_time", "end_time",
                     "map", "statistic", "score", "time"))
 
@@ -154,7 +154,7 @@ def period_scores(per_map: DataFrame, periods: DataFrame) -> DataFrame:
                   .join(blocks, [*_PLAYER, "level", "at"]).select(*_PERIOD, "score", "maps"))
     edges = F.array_distinct(F.array_compact(F.array(_day("start_time"), _day("end_time"))))
     edge_days = (periods.withColumn("day", F.explode(edges))
-                 .join(per_map.withColumn("day", _day("time")), [*_PLAYER, "day"]).where(_covers())
+                 .join(per_map.withColumn("day", _day("time")), [*_PLAYER, "day"]).where(covers())
                  .select(*_PERIOD, "score", F.lit(1).cast("bigint").alias("maps")))
     return (whole_days.unionByName(edge_days).groupBy(*_PERIOD)
             .agg(F.sum("score").alias("score"), F.sum("maps").alias("maps")))
@@ -194,7 +194,7 @@ def contract_totals_by_pairs(contract: DataFrame, timed: DataFrame,
         F.col("score").alias("_pm_score"))
     contracts = contract_copies(contract)
     on = ((F.col("tournament") == F.col("_pm_tournament"))
-          & (F.col("player") == F.col("_pm_player")) & _covers("_pm_time"))
+          & (F.col("player") == F.col("_pm_player")) & covers("_pm_time"))
     joined = contracts.join(per_map, on=on, how="left" if keep_unscored else "inner")
     return (joined.groupBy(*CONTRACT_COLUMNS, "copies")
             .agg(F.sum("_pm_score").alias("score"), F.count("_pm_map").alias("maps")))
