@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,8 +26,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Cyrillic and Greek letters that look like Latin ones, and the Latin letters.
-_LOOKALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧο", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXo"))
+# Cyrillic, Greek and old letters that look like Latin ones, and the Latin letters.
+_LOOKALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧοſıİ", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXosiI"))
 # Full-width forms and digits of other scripts or styles stand for one ASCII character each.
 _ONE_TO_ONE = {c: p for c in map(chr, [*range(0xFF01, 0xFF5F), *range(0x2460, 0x2469), *range(0x1D7CE, 0x1D800)])
                if len(p := unicodedata.normalize("NFKC", c)) == 1 and p.isascii()} | _LOOKALIKES
@@ -116,7 +117,13 @@ def disguised_spans(text: str) -> list[Span]:
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Plain spans, and plain and disguised ones together; a disguised one never overlaps a plain one of its kind."""
     plain = plain_spans(text)
-    added = [s for s in disguised_spans(text) if not any(s[0] < p[1] and p[0] < s[1] and s[2] == p[2] for p in plain)]
+    added = []
+    starts = {kind: [s[0] for s in plain if s[2] == kind] for kind in KINDS}
+    ends = {kind: [s[1] for s in plain if s[2] == kind] for kind in KINDS}
+    for start, end, kind in disguised_spans(text):
+        k = bisect_left(starts[kind], end)  # plain spans of a kind don't overlap, so the last one before the end decides
+        if not k or ends[kind][k - 1] <= start:
+            added.append((start, end, kind))
     return plain, _ordered(plain + added)
 
 

@@ -217,3 +217,11 @@ def test_severity_grows_with_abuse(spark, odd_docs):
     more = toxicity.rate_severity(spark.createDataFrame([(1, "vile"), (2, " ".join(abuse))], "doc_id long, text string"), model).collect()
     assert more[0].severity < more[1].severity
     assert toxicity.rate_severity(odd_docs, toxicity.learn_severity(docs, docs.limit(0))).where("toxic").isEmpty()
+
+
+def test_letters_that_fold_to_ascii_are_no_surprise(spark):
+    # Invented numbers; the long s and the dotted and dotless i count as s and i when case is ignored.
+    texts = ["ſix", "ſeven fıve fİve", "call plus 49 ſix 0 12345678", "one " + "bob@mail.example.com " * 500_000]
+    found = [private_data.all_spans(t) for t in texts]
+    assert found[:2] == [([], []), ([], [])] and found[2][1] == [(5, len(texts[2]), "phone")]
+    assert len(found[3][0]) == len(found[3][1]) == 500_000
