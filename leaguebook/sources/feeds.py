@@ -40,6 +40,7 @@ _PLAYER = T.StructType(
                                                             T.StructField("kills", _S)])))]
     + [T.StructField(name, _S) for name in JSON_FIELDS])
 _TEAM = T.StructType([T.StructField("score", _S)])
+_SPACE = r"(?:[\s\u00a0]|&nbsp;|&#160;)"
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
@@ -59,9 +60,14 @@ def distinct_documents(feed_documents: DataFrame, feed: str | None = None) -> Da
     return docs.repartition(parts, "doc_id").distinct()
 
 
+def _stripped(text: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(text, rf"^{_SPACE}+|{_SPACE}+$", "")
+
+
 def _number(text: Column) -> Column:
     """A plain decimal number; other spellings that a cast takes, such as 12d or NaN, are NULL."""
-    digits = F.trim(text)
+    digits = _stripped(text)
     return F.when(digits.rlike(_NUMBER), digits.try_cast(T.DoubleType()))
 
 
@@ -106,23 +112,30 @@ def parse_match_json(feed_documents: DataFrame) -> DataFrame:
 
 # ---- HTML --------------------------------------------------------------------------------
 
-_HEADING = (r'(?s)id\s*=\s*"stats-match-view".*?<section[^>]*class\s*=\s*"[^"]*\bmatch-header\b'
-            r'[^"]*"[^>]*>.*?<h1[^>]*>(.*?)</h1>')
+def _with(attribute: str, value: str, one_of_many: bool = False) -> str:
+    """Pattern of an attribute in double, single or no quotes; of a list of values one may match."""
+    before, after = (r"(?:[^{0}]*\s)?", r"(?:\s[^{0}]*)?") if one_of_many else (r"\s*", r"\s*")
+    quoted = (f"{q}{before.format(q)}{value}{after.format(q)}{q}" for q in "\"'")
+    return rf"\b{attribute}\s*=\s*(?:{'|'.join(quoted)}|{value}(?=[\s>]))"
+
+
+_HEADING = (rf"(?is){_with('id', 'stats-match-view')}.*?<section[^>]*{_with('class', 'match-header', True)}"
+            r"[^>]*>.*?<h1[^>]*>(.*?)</h1\s*>")
 _SCORE = r"^(\d+)-(\d+)$"
-_ROW = r"(?s)<tr[\s>].*?(?=<tr[\s>]|</tr>|</tbody>|$)"
-_USER = r'href\s*=\s*"/users/([^"]*)"'
-_CELL = r'(?s)<td[^>]*class\s*=\s*"(?:[^"]*\s)?stat(?:\s[^"]*)?"[^>]*>(.*?)(?=</td>|<td[\s>]|</tr>|$)'
+_ROW = r"(?is)<tr[\s>].*?(?=<tr[\s>]|</tr\s*>|</tbody\s*>|$)"
+_USER = r"""(?i)\bhref\s*=\s*(?:["']/users/([^"']*)["']|/users/([^\s>]*))"""
+_CELL = rf"(?is)<td[^>]*{_with('class', 'stat', True)}[^>]*>(.*?)(?=</td\s*>|<td[\s>]|</tr\s*>|$)"
 
 
 def _tbody(side: int) -> str:
-    return (rf'(?s)id\s*=\s*"body-match-total{side}"[^>]*>(.*?)(?=</tbody>|'
-            rf'id\s*=\s*"body-match-total|$)')
+    return (rf"(?is){_with('id', f'body-match-total{side}')}[^>]*>(.*?)(?=</tbody\s*>|"
+            r"\bid\s*=\s*[\"']?body-match-total|$)")
 
 
 def html_heading(body: Column) -> tuple[Column, Column]:
     """The two integers of the heading's last word 'a-b', or NULLs."""
     heading = F.regexp_replace(F.regexp_extract(body, _HEADING, 1), "<[^>]*>", "")
-    words = F.split(F.trim(heading), r"\s+")
+    words = F.split(_stripped(heading), f"{_SPACE}+")
     last = F.element_at(words, -1)
     a = F.when(last.rlike(_SCORE), F.regexp_extract(last, _SCORE, 1))
     b = F.when(last.rlike(_SCORE), F.regexp_extract(last, _SCORE, 2))
@@ -168,7 +181,7 @@ def parse_match_html(feed_documents: DataFrame) -> DataFrame:
     return numbered.select(
         "doc_id", "map", F.col("side").cast("int").alias("side"),
         F.col("position").cast("int").alias("position"),
-        F.trim(F.regexp_extract(F.col("html"), _USER, 1)).alias("player"),
+        _stripped(F.concat(F.regexp_extract("html", _USER, 1), F.regexp_extract("html", _USER, 2))).alias("player"),
         won.alias("rounds_won"), lost.alias("rounds_lost"), *values)
 
 

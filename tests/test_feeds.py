@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -159,3 +160,29 @@ def test_read_table_defaults(spark, odd):
     managers = read_table(spark, "manager", f"{odd}/manager.parquet")
     assert managers.where("muted IS NULL OR admin IS NULL").count() == 0
     assert managers.count() == spark.read.parquet(f"{odd}/manager.parquet").count()
+
+
+def test_pages_are_read_whatever_their_spelling(spark):
+    """The same made-up page with other quotes, capitals, line breaks and blanks says the same."""
+    page = _page("10-9", [("1", _cells(kills=5)), ("2", _cells(kills=12))], [("3", _cells())])
+    spellings = [page, page.replace('"', "'"), re.sub(r"<(/?)(\w+)", lambda m: f"<{m[1]}{m[2].upper()}", page),
+                 page.replace("10-9<", "\n\t10-9\u00a0\n <"), re.sub(r">(\d+)<", r">\n \1&nbsp;\r\n<", page),
+                 re.sub(r'="([^" ]*)"', r"=\1", page), page.replace('class="stat"', 'title="a stat" class="left stat wide"'),
+                 page.replace('"match-header"', '"wide  match-header"').replace("href=", "HREF = ")]
+    t = datetime(2025, 1, 1)
+    docs = spark.createDataFrame([(k, "m", "html", t, body) for k, body in enumerate(spellings)], schemas.FEED_DOCUMENTS)
+    found = {}
+    for r in feeds.parse_match_html(docs).collect():
+        found.setdefault(r.doc_id, []).append(tuple(r)[2:])
+    assert len(found) == len(spellings) and all(sorted(rows) == sorted(found[0]) for rows in found.values())
+    assert {(r[2], r[3], r[4], r[7]) for r in found[0]} == {("1", 10, 9, 5.0), ("2", 10, 9, 12.0), ("3", 9, 10, 1.0)}
+    near = page.replace('"match-header"', '"match-header-small"')
+    assert feeds.parse_match_html(spark.createDataFrame([(1, "m", "html", t, near)], schemas.FEED_DOCUMENTS)).isEmpty()
+
+
+def test_statistic_names_and_values(made_up_documents):
+    renamed = {(r.player, r.statistic): r.value for r in ms.rename_feed_stats(feeds.parse_match_json(made_up_documents)).collect()}
+    assert renamed == {("r1", "kills"): 7.0, ("r1", "damage"): 500.0, ("r1", "kills per death"): 2.5, ("r2", "kills"): 7.0,
+                       ("r2", "damage"): 100.0, ("r2", "kills per death"): 1.0, ("b1", "kills"): 3.0, ("b1", "damage"): 500.0}
+    long = {(r.player, r.statistic): r.value for r in ms.html_unpivot(feeds.parse_match_html(made_up_documents)).collect()}
+    assert long["1", "kills"] == 5.0 and long["5", "damage"] == 900.0 and None not in long.values()

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from leaguebook.operators import rosters as ro
 from leaguebook.plans import roster_apply as ra
+from leaguebook.sources import schemas
 from leaguebook.sources.tables import League
 
 
@@ -55,3 +58,32 @@ def test_single_request_teams_follow_the_preview(spark, sf001):
     assert preview
     for sid, p in preview.items():
         assert (verdict[sid] == "accepted") == p.can_send, (sid, verdict[sid])
+
+
+def test_each_verdict_in_a_sequence_of_requests(spark):
+    """Requests made up for one team and some strangers, in an order that gives every verdict."""
+    day = [datetime(2025, 1, d) for d in range(1, 20)]
+    classes = ["scout", "scout", "soldier", "soldier", "demoman", "medic"]
+    players = [("t", f"{side}{k}", "P", club if k < 2 else f"{club}{k // 2}", c, 10)
+               for side, club in (("a", "x"), ("b", "y"), ("c", "x")) for k, c in enumerate(classes)]
+    players += [("t", "rich", "P", "z", "medic", 500), ("t", "twin", "P", "x", "soldier", 10)]
+    one, two = [f"a{k}" for k in range(6)], [f"b{k}" for k in range(6)]
+    wanted = [  # request, verdict
+        ((1, "t", "m", "M", one, day[1]), "accepted"), ((2, "t", "m", None, two, day[2]), "null_argument"), ((3, "t", "m", "M", None, day[2]), "null_argument"),
+        ((4, "t", "nobody", "M", one, day[2]), "unknown_manager"), ((5, "over", "m", "M", one, day[9]), "tournament_over"),
+        ((6, "none", "m", "M", one, day[2]), "unknown_tournament"), ((7, "t", "m", "M", [*one[:5], "?"], day[2]), "unknown_player"),
+        ((8, "t", "m", "M", two, day[1]), "stale_request"), ((9, "t", "m", "M", [*one[:5], "rich"], day[3]), "over_budget"),
+        ((10, "t", "m", "M", one[:5], day[3]), "bad_composition"), ((11, "t", "m", "M", [*one, None], day[3]), "bad_composition"),
+        ((12, "t", "m", "M", [], day[3]), "over_transaction_limit"), ((13, "t", "m", "M", [*one[:2], "twin", *one[3:]], day[3]), "over_real_team_cap"),
+        ((14, "t", "m", "M", [*one[:3], *two[3:]], day[4]), "accepted"), ((15, "t", "m", "M", two, day[5]), "over_transaction_limit")]
+    requests = spark.createDataFrame([r for r, _ in wanted], schemas.ROSTER_REQUESTS)
+    manager = spark.createDataFrame([("m", "M", None, None)], schemas.MANAGER)
+    tournament = spark.createDataFrame([("t", "T", day[0], None, 100, 5), ("over", "O", day[0], day[8], 100, 5)], schemas.TOURNAMENT)
+    team, contract = spark.createDataFrame([], schemas.TEAM), spark.createDataFrame([], schemas.CONTRACT)
+    player = spark.createDataFrame(players, schemas.PLAYER)
+    _, contracts, verdicts = ra.split_fold(ra.fold_requests(requests, manager, tournament, team, contract, player), team, contract)
+    assert {r.submission_id: r.verdict for r in verdicts.collect()} == {r[0]: v for r, v in wanted}
+    assert set(ra.VERDICTS) == {v for _, v in wanted}
+    assert {r.player for r in contracts.where("end_time IS NULL").collect()} == {*one[:3], *two[3:]}
+    summary = ro.request_summary(requests, tournament, team, contract, player)
+    assert {r.submission_id for r in ro.check_composition(summary).where("bad_composition").collect()} >= {10, 11, 12}
