@@ -6,15 +6,15 @@ sketch of two sets' union estimates their similarity, and the full sets
 decide. Linked documents form groups.
 
 No link is lost to a list's length: sets that share enough for a link meet in
-the lists of their rarest kept values. In a long list all members first meet
-its most typical ones; those still apart from the largest group are then
-compared with all members in blocks of bounded size, by sketches and, where
-these are similar, by full sets.
+the lists of their rarest kept values. All members of a list first meet its
+most typical one. Lists that then still hold several groups are settled on the
+full sets, where only those meet that share one of their rarest word runs and
+whose order of runs leaves room for a link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -100,8 +100,8 @@ def _full_sets(docs: DataFrame, ids: DataFrame, run_words: int) -> DataFrame:
     return texts.mapInArrow(full, "id long, hashes binary")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, run_words: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets are similar enough."""
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full ``sets`` (id, hashes) are similar enough."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sizes = [batch[c].str.len().to_numpy() // 8 for c in ("one", "other")]
@@ -109,7 +109,6 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, run_words: int) -> DataFrame:
                       for one, other in zip(batch["one"], batch["other"])]
             yield batch.loc[_linked(*sizes, np.array(common, dtype=np.int64)), ["a", "b"]]
 
-    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), run_words).checkpoint()
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("one")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("other")), "b")
             .mapInPandas(compare, "a long, b long").distinct().checkpoint())
@@ -133,105 +132,72 @@ def _linked(one_size: np.ndarray, other_size: np.ndarray, common: np.ndarray) ->
     return 100 * common >= int(100 * SIMILARITY) * (one_size + other_size - common)
 
 
-def _similar_sketches(one_size: np.ndarray, other_size: int, common: np.ndarray) -> np.ndarray:
-    """Whether two sketches share enough for a link; sketches of fewer than SKETCH values are whole sets."""
-    larger = np.maximum(one_size, other_size)
-    return common >= np.where(larger < SKETCH, SIMILARITY * larger, SKETCH // 2)
+def _rare_runs(sets: DataFrame) -> DataFrame:
+    """value, id, size, rest and short for the rarest word runs of every set of ``sets`` (id, hashes).
 
+    Two linked sets share one of the rarest runs of each, and one of the even
+    fewer marked ``short`` of the smaller set. Runs of one set alone come first
+    in that order, so texts that share a frame but have their own content
+    meet nowhere. ``rest`` counts the run and those after it: no more can be
+    shared with a set where it is the first run in common.
+    """
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for id_, hashes in zip(batch.column("id").to_pylist(), batch.column("hashes").to_pylist()):
+                found = np.frombuffer(hashes, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), id_)), pa.array(np.full(len(found), len(found))), pa.array(found)], ["id", "size", "value"])
 
-def _matches(rows: list[tuple], enough: Callable) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Rows (query, id, group, hashes) of a block that aren't queries, each with the similar queries of other groups.
+    values = sets.mapInArrow(unpack, "id long, size long, value long")
+    shared = values.groupBy("value").agg(F.count("*").alias("sets")).where("sets > 1")
+    own = Window.partitionBy("id")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "value"))
+    ranked = values.join(shared, "value").withColumn("place", place)
+    both = 2 * SIMILARITY / (1 + SIMILARITY)  # share of the smaller set that a link needs at least
+    return (ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-9) + 1)
+            .select("value", "id", "size", (F.col("size") - F.col("place") + 1).alias("rest"), (F.col("place") <= F.col("size") - F.ceil(F.col("size") * both - 1e-9) + 1).alias("short")))
 
-    Yields the queries' ids and groups and the row's id.
-    """
-    queries = [row for row in rows if row[0]]
-    ids, groups = (np.array([q[k] for q in queries], dtype=np.int64) for k in (1, 2))
-    sets = [np.frombuffer(q[3], np.uint64) for q in queries]
-    sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    values, owners = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(values, kind="stable")
-    values, owners = values[order], owners[order]
-    for query, id_, group, hashes in rows:
-        if query:
-            continue
-        found = np.frombuffer(hashes, np.uint64)
-        low, high = np.searchsorted(values, found, "left"), np.searchsorted(values, found, "right")
-        times = high - low
-        at = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        common = np.bincount(owners[at], minlength=len(sets))
-        similar = (common > 0) & (groups != group) & enough(sizes, len(found), common)
-        if similar.any():
-            yield ids[similar], groups[similar], id_
-
-
-def _close_members(family: int, rows: list[tuple]) -> pd.DataFrame:
-    """Members of a block whose sketch is similar to that of a member of another group."""
-    close = set()
-    for queries, _, other in _matches(rows, _similar_sketches):
-        close.update(queries.tolist(), [other])
-    return pd.DataFrame({"family": family, "id": sorted(close)}, dtype="int64")
-
-
-def _links(family: int, rows: list[tuple]) -> pd.DataFrame:
-    """Links of a block by full sets; of several between a document and one group, which is connected already, the first."""
-    links = [(min(queries[k], other), max(queries[k], other)) for queries, groups, other in _matches(rows, _linked)
-             for k in np.unique(groups, return_index=True)[1]]
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-
-def _in_blocks(members: DataFrame, sets: DataFrame, judge: Callable, schema: str, query_rows: int, other_rows: int) -> DataFrame:
-    """``judge`` of blocks in which every member apart meets every member of its family once.
-
-    ``members`` has family, id, group and apart, ``sets`` id and hashes.
-    Blocks are of bounded size and spread over the cluster.
-    """
-    counts = members.groupBy("family").agg(F.ceil(F.count("*") / other_rows).alias("others"), F.ceil(F.count_if("apart") / query_rows).alias("queries"))
-    placed = members.join(counts, "family")
 
-    def numbered(count: str, salt: int) -> Column:
-        return F.pmod(F.xxhash64("id", F.lit(salt)), F.col(count))
+def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` (id) with the ``group`` that ``links`` put each into, itself where it has none."""
+    return rows.join(connected(links), "id", "left").withColumn("group", F.coalesce("group", "id"))
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    def by_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, rows = None, []
-        for batch in batches:
-            for *key, query, id_, group, hashes in batch[[*at, "query", "id", "group", "hashes"]].itertuples(index=False, name=None):
-                if key != block:
-                    if rows:
-                        yield judge(block[0], rows)
-                    block, rows = key, []
-                rows.append((query, id_, group, hashes))
-        if rows:
-            yield judge(block[0], rows)
-
-    at = ["family", "other_block", "query_block"]
-    others = placed.where("queries > 0").select("family", "id", "group", F.lit(False).alias("query"), numbered("others", 1).alias("other_block"), every("queries").alias("query_block"))
-    queries = placed.where("apart").select("family", "id", "group", F.lit(True).alias("query"), every("others").alias("other_block"), numbered("queries", 2).alias("query_block"))
-    return others.union(queries).join(sets, "id").repartition(*at).sortWithinPartitions(*at).mapInPandas(by_block, schema).distinct()
-
-
-def _late_links(lists: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, run_words: int, typical: int) -> DataFrame:
-    """Links (a, b) between members of lists too long for all of them to have met.
-
-    Lists whose largest group is the same are one family. In each family the
-    documents outside that group are compared with all its documents: first
-    by ``sketches`` (id, hashes), then those with a similar one by full sets.
+def _divided(lists: DataFrame) -> DataFrame:
+    """Those rows of ``lists`` (value, group) whose list holds several groups."""
+    several = lists.groupBy("value").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one < other").select("value")
+    return lists.join(several, "value", "left_semi")
+
+
+def _late_links(lists: DataFrame, links: DataFrame, docs: DataFrame, run_words: int) -> DataFrame:
+    """All ``links`` that are needed to join what belongs together, also members of long lists that have not met.
+
+    Members of lists that still hold several groups are compared by their
+    rarest word runs: first with one member of each such list, then the
+    groups that remain with each other.
     """
-    members = (lists.where(F.col("sets") > typical).join(groups, "id", "left")
-               .select("value", "id", F.coalesce("group", "id").alias("group")))
-    family = (members.groupBy("value", "group").count().groupBy("value")
-              .agg(F.max(F.struct("count", "group"))["group"].alias("family"), F.count("*").alias("groups")).where("groups > 1"))
-    members = (members.join(family, "value").select("family", "id", "group", (F.col("group") != F.col("family")).alias("apart"))
-               .distinct().checkpoint())
-    close = _in_blocks(members, sketches, _close_members, "family long, id long", query_rows=4096, other_rows=16384)
-    members = members.join(close, ["family", "id"], "left_semi").checkpoint()
-    sets = _full_sets(docs, members.select("id"), run_words)
-    return _in_blocks(members, sets, _links, "a long, b long", query_rows=512, other_rows=4096).checkpoint()
-
-
-def group_near_duplicates(docs: DataFrame, run_words: int = 5, typical: int = 6) -> DataFrame:
+    apart = _divided(_grouped(lists, links)).select("id").distinct().checkpoint()
+    if apart.isEmpty():
+        return links
+    sets = _full_sets(docs, apart, run_words).checkpoint()
+    rare = _rare_runs(sets).checkpoint()
+    needed = F.ceil((F.col("size") + F.col("other_size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+    possible = (F.col("group") != F.col("other_group")) & (F.least("rest", "other_rest") >= needed)
+    other = [F.col(c).alias(f"other_{c}") for c in ("group", "size", "rest")]
+    left = _divided(_grouped(rare, links)).checkpoint()
+    heads = left.groupBy("value").agg(F.min(F.struct("group", "id", "size", "rest")).alias("head")).select("value", "head.*")
+    near = left.join(heads.select("value", F.col("id").alias("other"), *other), "value").where(possible)
+    links = links.union(_confirmed(_pairs(near), sets)).checkpoint()
+    left = _divided(_grouped(rare, links)).checkpoint()
+    smaller = left.where("short").select("value", F.col("id").alias("other"), *other)
+    near = left.join(smaller, "value").where(possible & (F.col("other_size") <= F.col("size")))
+    return links.union(_confirmed(_pairs(near), sets))
+
+
+def _pairs(near: DataFrame) -> DataFrame:
+    return near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def group_near_duplicates(docs: DataFrame, run_words: int = 5, typical: int = 1) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
 
     Two documents are linked when their sets of ``run_words``-word runs have a
@@ -255,11 +221,8 @@ def group_near_duplicates(docs: DataFrame, run_words: int = 5, typical: int = 6)
 
     likely = (met.join(kept.toDF("a", "one"), "a").join(kept.toDF("b", "other"), "b")
               .where(_alike(F.col("one"), F.col("other")) >= SIMILARITY - _SLACK).select("a", "b").checkpoint())
-    links = _confirmed(likely, docs, run_words)
-    groups = connected(links)
-    late = _late_links(lists, groups, kept.toDF("id", "hashes"), docs, run_words, typical)
-    if not late.isEmpty():
-        groups = connected(links.union(late))
+    full = _full_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("id")), run_words).checkpoint()
+    groups = connected(_late_links(lists.where(F.col("sets") > typical), _confirmed(likely, full), docs, run_words))
     rep = sets.select(*(F.col(c).alias(f"set_{c}") for c in ("size", "sum", "xor")), "id")
     found = members.join(rep, (F.col("n_shingles") == F.col("set_size")) & (F.col("sum") == F.col("set_sum")) & (F.col("xor") == F.col("set_xor")), "left")
     component = F.coalesce("group", "id", "doc_id")

@@ -225,3 +225,34 @@ def test_letters_that_fold_to_ascii_are_no_surprise(spark):
     found = [private_data.all_spans(t) for t in texts]
     assert found[:2] == [([], []), ([], [])] and found[2][1] == [(5, len(texts[2]), "phone")]
     assert len(found[3][0]) == len(found[3][1]) == 500_000
+
+
+def _all_pairs(rows: list[tuple]) -> dict[int, int]:
+    """The smallest id within reach of each document, by comparing all of them."""
+    sets, group = [set(zip(t.split(), t.split()[1:])) for _, t in rows], list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    return dict(enumerate(group))
+
+
+@pytest.mark.parametrize("sizes, most", [([10, 15, 20, 30, 60], 40), ([40, 60], 4)])
+def test_documents_of_one_frame(spark, monkeypatch, sizes, most):
+    """Made-up pages that share two thirds to nine tenths of their words: only true copies are linked.
+
+    Where nearly all pages are just below the threshold many are compared; pages with more of their own hardly meet.
+    """
+    pick, frame, rows, compared = random.Random(8), _words(77, 130), [], []
+    for k in range(300):
+        own = _words(1000 + k, pick.choice(sizes))
+        rows.append((len(rows), " ".join([*frame[:70], *own, *frame[70:]])))
+        if k % 10 == 0:
+            own[k % len(own)] = "changed"
+            rows.append((len(rows), " ".join([*frame[:70], *own, *frame[70:]])))
+    confirmed = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, sets: compared.append(pairs.count()) or confirmed(pairs, sets))
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), run_words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == _all_pairs(rows)
+    assert sum(compared) < most * len(rows)
