@@ -6,9 +6,9 @@ sketch of two sets' union estimates their similarity, and the full sets
 decide. Linked documents form groups.
 
 No link is lost to a list's length: sets that share enough for a link meet in
-the lists of their rarest kept values. All members of a list first meet its
-most typical one. Lists that then still hold several groups are settled on the
-full sets, where only those meet that share one of their rarest word runs and
+the lists of their rarest kept values. In short lists all members meet;
+in a long one all meet its most typical member first. Long lists that then still
+hold several groups are settled on the full sets, where only those meet that share one of their rarest word runs and
 whose order of runs leaves room for a link.
 """
 
@@ -197,14 +197,14 @@ def _pairs(near: DataFrame) -> DataFrame:
     return near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def group_near_duplicates(docs: DataFrame, run_words: int = 5, typical: int = 1) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, run_words: int = 5, short_list: int = 7) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
 
     Two documents are linked when their sets of ``run_words``-word runs have a
     Jaccard similarity of 0.8 or more; ``component_id`` is the smallest doc_id
     within reach of links and ``kept`` marks that document. A text of fewer
-    words is one run; one without words is linked with nothing. ``typical`` is
-    the number of members that all others of a long list meet first. Rows with
+    words is one run; one without words is linked with nothing. In lists of
+    up to ``short_list`` sets all meet at once. Rows with
     a NULL doc_id are in no group and kept; repeated ids are judged alike.
     """
     shared_dir(docs.sparkSession)
@@ -214,7 +214,7 @@ def group_near_duplicates(docs: DataFrame, run_words: int = 5, typical: int = 1)
             .agg(F.min("doc_id").alias("id"), F.any_value("kept").alias("kept")).withColumnRenamed("n_shingles", "size").checkpoint())
     lists = _listed(sets).checkpoint()
     first = F.row_number().over(Window.partitionBy("value").orderBy(F.desc("typical"), "id"))
-    heads = lists.withColumn("rank", first).where(F.col("rank") <= typical).select("value", F.col("id").alias("head"), F.col("size").alias("head_size"))
+    heads = lists.withColumn("rank", first).where((F.col("rank") == 1) | (F.col("sets") <= short_list)).select("value", F.col("id").alias("head"), F.col("size").alias("head_size"))
     met = (lists.join(heads, "value").where((F.col("id") != F.col("head")) & _similar_size(F.col("size"), F.col("head_size")))
            .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct())
     kept = sets.select("id", "kept")
@@ -222,7 +222,7 @@ def group_near_duplicates(docs: DataFrame, run_words: int = 5, typical: int = 1)
     likely = (met.join(kept.toDF("a", "one"), "a").join(kept.toDF("b", "other"), "b")
               .where(_alike(F.col("one"), F.col("other")) >= SIMILARITY - _SLACK).select("a", "b").checkpoint())
     full = _full_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("id")), run_words).checkpoint()
-    groups = connected(_late_links(lists.where(F.col("sets") > typical), _confirmed(likely, full), docs, run_words))
+    groups = connected(_late_links(lists.where(F.col("sets") > short_list), _confirmed(likely, full), docs, run_words))
     rep = sets.select(*(F.col(c).alias(f"set_{c}") for c in ("size", "sum", "xor")), "id")
     found = members.join(rep, (F.col("n_shingles") == F.col("set_size")) & (F.col("sum") == F.col("set_sum")) & (F.col("xor") == F.col("set_xor")), "left")
     component = F.coalesce("group", "id", "doc_id")

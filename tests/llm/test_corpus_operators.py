@@ -76,7 +76,7 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs):
             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), run_words=2, typical=2).collect()
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), run_words=2, short_list=3).collect()
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in found)
     odd = near_duplicates.group_near_duplicates(odd_docs).collect()
