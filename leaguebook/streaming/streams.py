@@ -2,34 +2,34 @@
 
 Neither stream uses a watermark: a performance row that arrives weeks late
 still counts for whoever held the player at match time, and a request is
-judged whenever it comes. State lives in tables written below the shared
-folder, keyed by micro-batch id, so a batch replayed after a restart
-overwrites its own output instead of adding to it.
+judged whenever it comes. State lives in a store (``leaguebook.plans.store``)
+below the stream's folder. Every micro-batch publishes its changes under its
+own number, so a batch replayed after a restart is recognised and counts once.
 
-Standings: each batch is scored and timed, reduced to one row per
-(tournament, player, map) and written as that batch's slice of the map
-scores; the tournaments it touched are then recomputed from all slices and
-replaced in the totals snapshot (dynamic partition overwrite).
+Standings: the store keeps the score of every contract that scored, in a part
+for each tournament. A batch adds its own scores to the contracts of the
+tournaments it touches; earlier performance rows are never read again.
 
-Roster requests: each batch is folded into the ledger version left by the
-previous batch, and the new version is written under the batch id.
+Roster requests: team and contract are kept in parts hashed by team. A batch
+folds its requests into the parts that hold their teams and rewrites only these.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaguebook.functions.columns import reliable
 from leaguebook.operators import scoring as sc
 from leaguebook.operators import standings as st
 from leaguebook.plans import roster_apply as ra
 from leaguebook.plans import totals as tt
+from leaguebook.plans.store import Store
 from leaguebook.session import run_dir
-from leaguebook.sources.schemas import PERFORMANCE, ROSTER_REQUESTS, TEAM_TOTALS
+from leaguebook.sources.schemas import PERFORMANCE, ROSTER_REQUESTS
 from leaguebook.sources.tables import League
 
-MAP_SCORE_SCHEMA = "tournament string, player string, map string, time timestamp_ntz, score double"
+LEDGER_PARTS = 64
 
 
 def _file_stream(spark: SparkSession, base: str, name: str, schema,
@@ -42,32 +42,36 @@ def _file_stream(spark: SparkSession, base: str, name: str, schema,
             .parquet(f"{base}/{name}*.parquet"))
 
 
-class StandingsState:
-    """Folders of a standings stream: checkpoint, map-score slices and the totals snapshot."""
+class StreamState:
+    """Folders of one stream: its checkpoint and the store of its results."""
 
-    def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
-        self.checkpoint = f"{self.folder}/checkpoint"
-        self.map_scores = f"{self.folder}/map_scores"
-        self.totals = f"{self.folder}/team_totals"
+    def __init__(self, spark: SparkSession, folder: str):
+        self.checkpoint = f"{folder.rstrip('/')}/checkpoint"
+        self.store = Store(spark, f"{folder.rstrip('/')}/store")
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether a batch was published before."""
+        return (self.store.number() or 0) > batch_id
 
-def standings_batch(lg: League, state: StandingsState):
+
+def standings_batch(lg: League, state: StreamState):
     """The foreachBatch function of the standings stream."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        timed = sc.timed_scores(batch, lg.multiplier, lg.maps, lg.matches)
-        per_map = sc.player_map_scores(timed).select("tournament", "player", "map", "time", "score")
-        (per_map.write.mode("overwrite").parquet(f"{state.map_scores}/batch_id={batch_id}"))
-        touched = spark.read.schema(MAP_SCORE_SCHEMA).parquet(
-            f"{state.map_scores}/batch_id={batch_id}").select("tournament").distinct()
-        all_scores = (spark.read.schema(MAP_SCORE_SCHEMA).parquet(state.map_scores)
-                      .join(touched, "tournament", "left_semi"))
-        teams = lg.team.join(touched, "tournament", "left_semi")
+        if state.holds(batch_id):
+            return
+        timed = reliable(sc.player_map_scores(sc.timed_scores(batch, lg.multiplier, lg.maps, lg.matches)))
+        touched = timed.select("tournament").distinct()
         contracts = lg.contract.join(touched, "tournament", "left_semi")
-        totals = st.team_totals(teams, contracts, all_scores)
-        tt.refresh_team_totals(totals, state.totals, touched)
+        scores = sc.contract_totals(contracts, timed).select(*sc.CONTRACT_COLUMNS, "copies", "score")
+        before = state.store.read("contract_totals", touched.select(F.col("tournament").alias("part")))
+        if before is not None:
+            scores = (scores.unionByName(before).groupBy(*sc.CONTRACT_COLUMNS)
+                      .agg(F.max("copies").alias("copies"), F.sum("score").alias("score")))
+        change = state.store.change(batch_id + 1)
+        scores = change.write("contract_totals", scores, part="tournament")
+        tt.write_team_totals(change, st.totals_of_contracts(lg.team, scores), touched)
+        change.publish()
 
     return process
 
@@ -79,20 +83,16 @@ def run_standings_stream(spark: SparkSession, base: str, performance_stream: Dat
     Restarting with the same ``folder`` resumes from its checkpoint.
     """
     lg = League(spark, base)
-    state = StandingsState(folder)
+    state = StreamState(spark, folder)
     query = (performance_stream.writeStream.foreachBatch(standings_batch(lg, state))
              .option("checkpointLocation", state.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_standings(spark, lg, state)
+    return current_standings(lg, state)
 
 
-def current_standings(spark: SparkSession, lg: League, state: StandingsState) -> DataFrame:
-    """Standings from the stored snapshot; teams of untouched tournaments have empty totals."""
-    try:
-        snapshot = tt.read_team_totals(spark, state.totals)
-    except AnalysisException:
-        snapshot = spark.createDataFrame([], TEAM_TOTALS)
-    return st.team_standings(tt.standings_from_snapshot(lg.team, snapshot))
+def current_standings(lg: League, state: StreamState) -> DataFrame:
+    """Standings from the stored totals; teams of untouched tournaments have empty ones."""
+    return st.team_standings(tt.standings_from_snapshot(lg.team, tt.stored_team_totals(state.store)))
 
 
 def stream_standings_job(spark: SparkSession, base: str) -> DataFrame:
@@ -103,50 +103,40 @@ def stream_standings_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- roster requests ----------------------------------------------------------------------
 
-class LedgerState:
-    def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
-        self.checkpoint = f"{self.folder}/checkpoint"
-        self.versions = f"{self.folder}/ledger"
-        self.verdicts = f"{self.folder}/verdicts"
-        self.log = f"{self.folder}/completed"
+def _team_part() -> Column:
+    """The part that holds a team's rows."""
+    return F.pmod(F.xxhash64(*ra.TEAM), F.lit(LEDGER_PARTS)).cast("string")
 
 
-def _completed_before(spark: SparkSession, state: LedgerState, batch_id: int) -> int | None:
-    """The newest batch id below ``batch_id`` whose ledger version was completely written."""
-    try:
-        log = spark.read.schema("batch_id bigint").parquet(state.log)
-    except AnalysisException:
-        return None
-    row = log.where(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+def _with_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ledger_part", _team_part())
 
 
-def roster_batch(lg: League, state: LedgerState):
+def roster_batch(lg: League, state: StreamState):
     """The foreachBatch function of the roster stream."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = _completed_before(spark, state, batch_id)
-        if previous is None:
-            team, contract = lg.team, lg.contract
-        else:
-            root = f"{state.versions}/batch_id={previous}"
-            team = spark.read.schema(lg.team.schema).parquet(f"{root}/team")
-            contract = spark.read.schema(lg.contract.schema).parquet(f"{root}/contract")
-            judged = (spark.read.schema("submission_id bigint, batch_id bigint").parquet(state.verdicts)
-                      .where(F.col("batch_id") < batch_id).select("submission_id"))
-            batch = batch.join(judged, "submission_id", "left_anti").select(batch.columns)
-        folded = ra.fold_requests(batch, lg.manager, lg.tournament, team, contract, lg.player)
-        root = f"{state.versions}/batch_id={batch_id}"
-        folded.write.mode("overwrite").parquet(f"{root}/fold")
-        folded = spark.read.schema(ra.FOLD_SCHEMA).parquet(f"{root}/fold")
+        if state.holds(batch_id):
+            return
+        if state.store.number() is None:
+            seed = state.store.change(0)
+            for name in ("team", "contract"):
+                seed.write(name, _with_part(lg.table(name)), part="ledger_part")
+            seed.publish()
+        touched = reliable(batch.select(_team_part().alias("part")).distinct())
+        team, contract, judged = (state.store.read(name, touched) for name in ("team", "contract", "verdicts"))
+        team, contract = (lg.table(name).limit(0) if rows is None else rows.drop("ledger_part")
+                          for name, rows in (("team", team), ("contract", contract)))
+        if judged is not None:  # copies of a request may come in several batches
+            batch = batch.join(judged.select("submission_id"), "submission_id", "left_anti").select(batch.columns)
+        folded = reliable(ra.fold_requests(batch, lg.manager, lg.tournament, team, contract, lg.player))
         teams, contracts, verdicts = ra.split_fold(folded, team, contract)
-        verdicts.write.mode("overwrite").parquet(f"{state.verdicts}/batch_id={batch_id}")
-        teams.write.mode("overwrite").parquet(f"{root}/team")
-        contracts.write.mode("overwrite").parquet(f"{root}/contract")
-        spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")) \
-             .write.mode("overwrite").parquet(f"{state.log}/batch={batch_id}")
+        verdicts = _with_part(verdicts)
+        change = state.store.change(batch_id + 1)
+        for name, rows in (("team", _with_part(teams)), ("contract", _with_part(contracts)),
+                           ("verdicts", verdicts if judged is None else verdicts.unionByName(judged))):
+            change.write(name, rows, part="ledger_part", replaced=touched)
+        change.publish()
 
     return process
 
@@ -155,13 +145,14 @@ def run_roster_stream(spark: SparkSession, base: str, request_stream: DataFrame,
                       folder: str) -> DataFrame:
     """Apply the available requests batch by batch; returns all verdicts so far."""
     lg = League(spark, base)
-    state = LedgerState(folder)
+    state = StreamState(spark, folder)
     query = (request_stream.writeStream.foreachBatch(roster_batch(lg, state))
              .option("checkpointLocation", state.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return (spark.read.schema("submission_id bigint, tournament string, manager string, "
-                              "verdict string").parquet(state.verdicts)
-            .select("submission_id", "tournament", "manager", "verdict"))
+    verdicts = state.store.read("verdicts")
+    if verdicts is None:
+        return spark.createDataFrame([], "submission_id bigint, tournament string, manager string, verdict string")
+    return verdicts.select("submission_id", "tournament", "manager", "verdict")
 
 
 def stream_roster_changes_job(spark: SparkSession, base: str) -> DataFrame:
@@ -171,10 +162,6 @@ def stream_roster_changes_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_ledger(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame] | None:
-    """(team, contract) of the newest complete ledger version of a roster stream."""
-    state = LedgerState(folder)
-    version = _completed_before(spark, state, 1 << 62)
-    if version is None:
-        return None
-    root = f"{state.versions}/batch_id={version}"
-    return spark.read.parquet(f"{root}/team"), spark.read.parquet(f"{root}/contract")
+    """(team, contract) as the newest batch of a roster stream left them, None before the first."""
+    tables = [StreamState(spark, folder).store.read(name) for name in ("team", "contract")]
+    return None if any(t is None for t in tables) else (tables[0].drop("ledger_part"), tables[1].drop("ledger_part"))
