@@ -60,19 +60,27 @@ def tie_rank(df: DataFrame, by: Sequence[str], score: str, name: str,
     With ``nulls_first`` NULL scores come before every number, else after.
 
     Rows are first counted per (group, rounded score), which a partial
-    aggregate does map-side; the running total then runs over distinct scores
-    only, so a tournament holding a large share of the rows never lands whole
-    in one task. The counts join back on (group, score), which also spreads a
-    hot group over many tasks.
+    aggregate does map-side. The distinct scores are then cut into ranges, each
+    added up by a task of its own from where the ranges before it end, so a
+    tournament with many different scores never lands whole in one task. The
+    ranks join back on (group, score), which also spreads a hot group.
     """
     # The rows are read twice (counts, then the join back); they are one per ranked entity,
     # so checkpointing them is cheap and keeps their upstream plan from running twice.
     keyed = (reliable(df).withColumn("_rank_null", F.col(score).isNull())
                .withColumn("_rank_score", F.coalesce(F.round(F.col(score), digits), F.lit(0.0))))
-    counts = keyed.groupBy(*by, "_rank_null", "_rank_score").agg(F.count(F.lit(1)).alias("_rank_n"))
     null_order = F.col("_rank_null").desc() if nulls_first else F.col("_rank_null").asc()
-    before = (Window.partitionBy(*by).orderBy(null_order, F.col("_rank_score").desc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.select(*by, "_rank_null", "_rank_score",
-                          (F.coalesce(F.sum("_rank_n").over(before), F.lit(0)) + 1).alias(name))
+    order = [null_order, F.col("_rank_score").desc()]
+    counts = keyed.groupBy(*by, "_rank_null", "_rank_score").agg(F.count(F.lit(1)).alias("_rank_n"))
+    # Stored, so that every reader sees the same ranges.
+    counts = reliable(counts.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+
+    def before(column: str, within: Sequence[str], along: Sequence[Column | str]) -> Column:
+        rows = Window.partitionBy(*within).orderBy(*along).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(rows), F.lit(0))
+
+    ranges = (counts.groupBy(*by, "_range").agg(F.sum("_rank_n").alias("_range_n"))
+              .select(*by, "_range", before("_range_n", by, ["_range"]).alias("_earlier")))
+    ranks = (counts.withColumn("_within", before("_rank_n", [*by, "_range"], order)).join(ranges, [*by, "_range"])
+             .select(*by, "_rank_null", "_rank_score", (F.col("_earlier") + F.col("_within") + 1).alias(name)))
     return keyed.join(ranks, [*by, "_rank_null", "_rank_score"]).drop("_rank_null", "_rank_score")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from leaguebook.functions.columns import tie_rank
 from leaguebook.operators import standings as st
 
 
@@ -13,3 +17,19 @@ def test_top_teams_keep_ties_and_limit_each_task(spark):
     assert {r.manager: r["rank"] for r in top.collect()} == {"e": 1, "a": 2, "b": 3, "c": 3}
     assert {r.manager: r["rank"] for r in st.top_teams(totals, 2, nulls_last=True).collect()} == {"a": 1, "b": 2, "c": 2}
     assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ranks_over_several_ranges(spark):
+    """Scores made up here, with ties, NULLs and both zeros, ranked while one group spreads over many tasks."""
+    scores = [None, -0.0, 0.0, 5.0, 5.0000001, float("nan")] + [float(k % 700) for k in range(1500)]
+    rows = [(g, k, s) for g in ("a", "b") for k, s in enumerate(scores[:len(scores) if g == "a" else 9])]
+    table = spark.createDataFrame(rows, "g string, k int, score double")
+    order = Window.partitionBy("g").orderBy(F.round("score", 6).desc_nulls_first())
+    want = {(r.g, r.k): r.rank for r in table.withColumn("rank", F.rank().over(order)).collect()}
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        got = {(r.g, r.k): r.rank for r in tie_rank(table, ["g"], "score", "rank").collect()}
+    finally:
+        spark.conf.set(setting, "true")
+    assert got == want and len(got) == len(rows)
