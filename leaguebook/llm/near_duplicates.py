@@ -157,9 +157,15 @@ def _rare_runs(sets: DataFrame) -> DataFrame:
             .select("value", "id", "size", (F.col("size") - F.col("place") + 1).alias("rest"), (F.col("place") <= F.col("size") - F.ceil(F.col("size") * both - 1e-9) + 1).alias("short")))
 
 
-def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """``rows`` (id) with the ``group`` that ``links`` put each into, itself where it has none."""
-    return rows.join(connected(links), "id", "left").withColumn("group", F.coalesce("group", "id"))
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (id, group) after ``links`` (a, b) have joined some; only groups that a link reaches are searched."""
+    ends = groups.withColumnRenamed("group", "end")
+    between = (links.join(ends.toDF("a", "one"), "a").join(ends.toDF("b", "other"), "b").where("one <> other")
+               .select(F.col("one").alias("a"), F.col("other").alias("b")).distinct().checkpoint())
+    if between.isEmpty():
+        return groups
+    return (groups.join(connected(between).toDF("group", "reached"), "group", "left")
+            .select("id", F.coalesce("reached", "group").alias("group")).checkpoint())
 
 
 def _divided(lists: DataFrame) -> DataFrame:
@@ -168,29 +174,29 @@ def _divided(lists: DataFrame) -> DataFrame:
     return lists.join(several, "value", "left_semi")
 
 
-def _late_links(lists: DataFrame, links: DataFrame, docs: DataFrame, run_words: int) -> DataFrame:
-    """All ``links`` that are needed to join what belongs together, also members of long lists that have not met.
+def _late_groups(lists: DataFrame, groups: DataFrame, docs: DataFrame, run_words: int) -> DataFrame:
+    """``groups`` after joining what belongs together, also members of long ``lists`` that have not met.
 
     Members of lists that still hold several groups are compared by their
     rarest word runs: first with one member of each such list, then the
     groups that remain with each other.
     """
-    apart = _divided(_grouped(lists, links)).select("id").distinct().checkpoint()
+    apart = _divided(lists.join(groups, "id")).select("id").distinct().checkpoint()
     if apart.isEmpty():
-        return links
+        return groups
     sets = _full_sets(docs, apart, run_words).checkpoint()
     rare = _rare_runs(sets).checkpoint()
     needed = F.ceil((F.col("size") + F.col("other_size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
     possible = (F.col("group") != F.col("other_group")) & (F.least("rest", "other_rest") >= needed)
     other = [F.col(c).alias(f"other_{c}") for c in ("group", "size", "rest")]
-    left = _divided(_grouped(rare, links)).checkpoint()
+    left = _divided(rare.join(groups, "id")).checkpoint()
     heads = left.groupBy("value").agg(F.min(F.struct("group", "id", "size", "rest")).alias("head")).select("value", "head.*")
     near = left.join(heads.select("value", F.col("id").alias("other"), *other), "value").where(possible)
-    links = links.union(_confirmed(_pairs(near), sets)).checkpoint()
-    left = _divided(_grouped(rare, links)).checkpoint()
+    groups = _merged(groups, _confirmed(_pairs(near), sets))
+    left = _divided(rare.join(groups, "id")).checkpoint()
     smaller = left.where("short").select("value", F.col("id").alias("other"), *other)
     near = left.join(smaller, "value").where(possible & (F.col("other_size") <= F.col("size")))
-    return links.union(_confirmed(_pairs(near), sets))
+    return _merged(groups, _confirmed(_pairs(near), sets))
 
 
 def _pairs(near: DataFrame) -> DataFrame:
@@ -222,9 +228,10 @@ def group_near_duplicates(docs: DataFrame, run_words: int = 5, short_list: int =
     likely = (met.join(kept.toDF("a", "one"), "a").join(kept.toDF("b", "other"), "b")
               .where(_alike(F.col("one"), F.col("other")) >= SIMILARITY - _SLACK).select("a", "b").checkpoint())
     full = _full_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("id")), run_words).checkpoint()
-    groups = connected(_late_links(lists.where(F.col("sets") > short_list), _confirmed(likely, full), docs, run_words))
+    groups = _merged(sets.select("id", F.col("id").alias("group")), _confirmed(likely, full))
+    groups = _late_groups(lists.where(F.col("sets") > short_list), groups, docs, run_words)
     rep = sets.select(*(F.col(c).alias(f"set_{c}") for c in ("size", "sum", "xor")), "id")
     found = members.join(rep, (F.col("n_shingles") == F.col("set_size")) & (F.col("sum") == F.col("set_sum")) & (F.col("xor") == F.col("set_xor")), "left")
-    component = F.coalesce("group", "id", "doc_id")
+    component = F.coalesce("group", "doc_id")
     return (found.join(groups, "id", "left").select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
