@@ -1,12 +1,17 @@
 """Groups of documents whose word-run sets are nearly equal.
 
 Every distinct set keeps its smallest hashes (a bottom-k sketch of one hash
-function). Inverted lists of kept values bring likely pairs together, the
-sketch of two sets' union estimates their similarity, and the full sets
-decide. Linked documents form groups.
+function). Inverted lists of kept values, taken two by two as they follow each
+other, bring likely pairs together, the sketch of two sets' union estimates
+their similarity, and the full sets decide. Linked documents form groups.
+
+Of the values kept of two sets' union, a link needs more in common than apart.
+So two that follow each other are in both sets, and the sets meet in that list.
+Unrelated texts have single word runs in common more and more as a corpus
+grows, but hardly ever two neighbours.
 
 No link is lost to a list's length: sets that share enough for a link meet in
-the lists of their rarest kept values. In short lists all members meet;
+the lists of their rarest neighbours. In short lists all members meet;
 in a long one all meet its most typical member first. Long lists that then still
 hold several groups are settled on the full sets, where only those meet that share one of their rarest word runs and
 whose order of runs leaves room for a link.
@@ -14,6 +19,7 @@ whose order of runs leaves room for a link.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +30,11 @@ from pyspark.sql import Column, DataFrame, functions as F, Window
 from leaguebook.llm.words import mix, run_hashes, text_slices, word_hashes
 from leaguebook.session import shared_dir
 
-SKETCH = 40
+SKETCH = 64
 SIMILARITY = 0.8
 MAX_BROADCAST_IDS = 2_000_000  # 16 MB; texts of more documents are found by a shuffle
 _TOP_BIT = np.uint64(1 << 63)
-_SLACK = 0.25  # four standard errors of a similarity estimated from a sketch
+_SLACK = 0.2  # four standard errors of a similarity estimated from a sketch
 
 
 def _sets(part: pa.RecordBatch, run_words: int) -> list[np.ndarray]:
@@ -37,7 +43,7 @@ def _sets(part: pa.RecordBatch, run_words: int) -> list[np.ndarray]:
 
 
 def _sketched(docs: DataFrame, run_words: int) -> DataFrame:
-    """doc_id, n_shingles, a checksum of the set in two parts, and its smallest hashes in ascending order.
+    """doc_id, text_hash, n_shingles, a checksum of the set in two parts, and its smallest hashes in ascending order.
 
     Kept hashes have their top bit flipped, so that Spark's signed order is the order they were picked in.
     """
@@ -47,32 +53,41 @@ def _sketched(docs: DataFrame, run_words: int) -> DataFrame:
                 sets = _sets(part, run_words)
                 signed = [s.view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                    part.column("doc_id"), part.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([int(s.sum()) for s in signed], pa.int64()),
                     pa.array([int(np.bitwise_xor.reduce(mix(s)).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
-                    pa.array([(s[:SKETCH] ^ _TOP_BIT).view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "sum", "xor", "kept"])
+                    pa.array([(s[:SKETCH] ^ _TOP_BIT).view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "sum", "xor", "kept"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, sum long, xor long, kept array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        sketch, "doc_id long, text_hash long, n_shingles long, sum long, xor long, kept array<long>")
 
 
 def _least_shared(size: Column) -> Column:
-    """Kept values that two linked sets have in common at least; all kept values of small sets are in both sketches."""
-    return F.when(size <= int(SIMILARITY * SKETCH), F.ceil(size * SIMILARITY)).otherwise(SKETCH // 2)
+    """Neighbouring kept values that two linked sets have in common at least.
+
+    Each value of one set alone parts two common ones at most. Small sets are
+    kept whole, so their similarity is exact; for others the estimate's slack counts.
+    """
+    common = SIMILARITY - _SLACK
+    return F.when(size <= int(SIMILARITY * SKETCH), F.greatest(F.ceil((2 * SIMILARITY - 1) * size - 1 - 1e-9), F.lit(1))
+                  ).otherwise(math.ceil((2 * common - 1) * SKETCH - 1 - 1e-9))
 
 
 def _listed(sets: DataFrame) -> DataFrame:
-    """value, id, size and typical (kept values shared with others) for each set's rarest kept values.
+    """value, id, size and typical (neighbours shared with others) for each set's rarest neighbouring kept values.
 
-    Sets with too few shared values for any link are left out.
+    Sets that share too little for any link are left out.
     """
-    values = sets.select("id", "size", F.explode("kept").alias("value"))
+    neighbours = F.least("size", F.lit(SKETCH)) - 1
+    length = neighbours.cast("int")
+    pairs = F.zip_with(F.slice("kept", 1, length), F.slice("kept", 2, length), lambda one, next_: F.xxhash64(one, next_))
+    values = sets.where("size > 1").select("id", "size", F.explode(pairs).alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("sets")).where("sets > 1")
     own = Window.partitionBy("id")
-    kept, least = F.least("size", F.lit(SKETCH)), _least_shared(F.col("size"))
+    least = _least_shared(F.col("size"))
     return (values.join(shared, "value")
             .withColumn("typical", F.count("*").over(own)).withColumn("place", F.row_number().over(own.orderBy("sets", "value")))
-            .where((F.col("typical") >= least) & (kept - F.col("typical") + F.col("place") <= kept - least + 1))
+            .where((F.col("typical") >= least) & (neighbours - F.col("typical") + F.col("place") <= neighbours - least + 1))
             .select("value", "id", "size", "typical", "sets"))
 
 
@@ -204,14 +219,15 @@ def _pairs(near: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, run_words: int = 5, short_list: int = 7) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
+    """doc_id, n_shingles, component_id, kept and text_hash (xxhash64) for every row of ``docs`` (doc_id, text).
 
     Two documents are linked when their sets of ``run_words``-word runs have a
     Jaccard similarity of 0.8 or more; ``component_id`` is the smallest doc_id
     within reach of links and ``kept`` marks that document. A text of fewer
     words is one run; one without words is linked with nothing. In lists of
     up to ``short_list`` sets all meet at once. Rows with
-    a NULL doc_id are in no group and kept; repeated ids are judged alike.
+    a NULL doc_id are in no group and kept; of rows that share an id, each is
+    judged by its own text, which ``text_hash`` tells apart.
     """
     shared_dir(docs.sparkSession)
     members = _sketched(docs, run_words).checkpoint()
@@ -233,5 +249,5 @@ def group_near_duplicates(docs: DataFrame, run_words: int = 5, short_list: int =
     rep = sets.select(*(F.col(c).alias(f"set_{c}") for c in ("size", "sum", "xor")), "id")
     found = members.join(rep, (F.col("n_shingles") == F.col("set_size")) & (F.col("sum") == F.col("set_sum")) & (F.col("xor") == F.col("set_xor")), "left")
     component = F.coalesce("group", "doc_id")
-    return (found.join(groups, "id", "left").select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    return (found.join(groups, "id", "left").select("doc_id", "n_shingles", component.alias("component_id"),
+                    F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"), "text_hash"))

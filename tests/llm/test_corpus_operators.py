@@ -256,3 +256,34 @@ def test_documents_of_one_frame(spark, monkeypatch, sizes, most):
     found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), run_words=2).collect()
     assert {r.doc_id: r.component_id for r in found} == _all_pairs(rows)
     assert sum(compared) < most * len(rows)
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    one, other = (" ".join(f"{word}{k}" for k in range(40)) for word in "ab")
+    rows = [(1, one), (5, one), (5, other), (None, one), (7, None)]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.text_hash: r.text for r in spark.createDataFrame([(one,), (other,), (None,)], "text string").selectExpr("text", "xxhash64(text) AS text_hash").collect()}
+    assert {(r.doc_id, texts[r.text_hash]): r.kept for r in found.collect()} == {
+        (1, one): True, (5, one): False, (5, other): True, (None, one): True, (7, None): True}
+
+
+def test_texts_that_share_a_passage_are_linked_only_when_alike(spark):
+    rng = random.Random(5)
+    passage = [f"p{k}" for k in range(60)]
+    rows = []
+    for k in range(60):  # made-up texts: one passage, own words, and for every third text a copy with a few changed words
+        words = passage + [f"w{rng.randrange(4000)}" for _ in range(rng.randrange(5, 120))]
+        rows.append((2 * k, " ".join(words)))
+        if k % 3 == 0:
+            for _ in range(rng.randrange(1, 12)):
+                words[rng.randrange(len(words))] = "changed"
+            rows.append((2 * k + 1, " ".join(words)))
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in rows}
+    reach = {i: i for i in sets}
+    for _ in range(8):
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    reach[a] = reach[b] = min(reach[a], reach[b])
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), run_words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == reach
