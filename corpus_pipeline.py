@@ -23,8 +23,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, and one row of each document that is stored repeatedly."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    kept = docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicates.group_near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("copy"), "text_hash").distinct()
+    kept = docs.join(copies, (docs["doc_id"] == copies["copy"]) & (F.xxhash64(docs["text"]) == copies["text_hash"]), "left_anti")
     again = docs.groupBy(F.col("doc_id").alias("again")).count().where("count > 1")
     same = kept["doc_id"].eqNullSafe(again["again"])
     repeated = kept.join(again, same, "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(*docs.columns)).alias("row"))
