@@ -3,7 +3,10 @@
 Every block of text passes points for its length and commas to the elements
 around it, less the further out; an element's points are discounted by the
 share of its text that is links. The element with the most points and those
-of its siblings that look alike hold the article.
+of its siblings that look alike hold the article. Names in class and id
+attributes remove a part only if they say nothing but what surrounds an
+article ("cookie-banner"); with other words in them ("share-price") the part
+must also consist of links.
 """
 
 from __future__ import annotations
@@ -26,6 +29,10 @@ _NOISE_WORDS = frozenset("ad ads advert advertisement adverts advertising banner
                          "cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
                          "popup promo promoted recommended related replies share sharing sidebar signup skip social sponsor sponsored "
                          "subscribe toolbar widget".split())
+# Words that say where a part stands or how it is built, not what it holds.
+_LAYOUT_WORDS = frozenset("area bar block bottom box btn buttons center column container content fixed global icons inner item items js left links "
+                          "list main outer overlay page primary right secondary section site slot sticky top unit wrap wrapper".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NOISE_ARTICLES = frozenset("ad ads advert advertisement comment comments promo reply sponsored".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "option": {"option"}}
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption summary".split())
@@ -36,7 +43,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.noise = ["#page"], [-1], [False]
+        self.tags, self.parents, self.noise, self.suspect = ["#page"], [-1], [False], [False]
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.parts: list[str] = []
@@ -49,7 +56,7 @@ class _Page(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        noise = _is_noise(tag, dict(attrs))
+        noise, suspect = _judge(tag, dict(attrs))
         if tag in _INLINE and not noise:
             self.in_link |= tag == "a"
             if tag == "br":
@@ -64,6 +71,7 @@ class _Page(HTMLParser):
             self.tags.append(tag)
             self.parents.append(self.open[-1])
             self.noise.append(noise)
+            self.suspect.append(suspect)
             self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -86,16 +94,19 @@ class _Page(HTMLParser):
         self.linked += len(data) if self.in_link else 0
 
 
-def _is_noise(tag: str, attrs: dict[str, str | None]) -> bool:
+def _judge(tag: str, attrs: dict[str, str | None]) -> tuple[bool, bool]:
+    """Whether a part surely surrounds the article, and whether it does if it consists of links."""
     if tag in ("html", "body", "main"):
-        return False
-    words = set()
+        return False, False
+    marks = _NOISE_ARTICLES if tag == "article" else _NOISE_WORDS
+    named = suspect = False
     for value in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split():
-        parts = re.findall(r"[a-z]+", value)
-        words.update(parts if parts[:1] not in (["has"], ["with"], ["no"]) else [])
-    return (tag in _NOISE or "hidden" in attrs or (attrs.get("role") or "").lower() in _NOISE_ROLES
-            or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
-            or bool(words & (_NOISE_ARTICLES if tag == "article" else _NOISE_WORDS)))
+        words = set(re.findall(r"[a-z]+", value))
+        if words & marks and not value.startswith(("has-", "with-", "no-")):
+            named |= words <= marks | _LAYOUT_WORDS
+            suspect = True
+    return (named or tag in _NOISE or "hidden" in attrs or (attrs.get("role") or "").lower() in _NOISE_ROLES
+            or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()), suspect
 
 
 def main_text(html: str | None) -> str:
@@ -108,10 +119,13 @@ def main_text(html: str | None) -> str:
     wraps_main = [tag == "main" for tag in page.tags]
     for k in range(n - 1, 0, -1):
         wraps_main[parents[k]] |= wraps_main[k]
-    noise = [False] * n
+    noise, in_article, in_header = [False] * n, [False] * n, [False] * n
     for k in range(1, n):
-        noise[k] = noise[parents[k]] or page.noise[k] and not wraps_main[k]
-    blocks = [b for b in page.blocks if not noise[b[0]]]
+        in_article[k] = in_article[parents[k]] or page.tags[k] == "article"
+        own_header = page.tags[k] == "header" and in_article[k]  # holds the article's title
+        in_header[k] = in_header[parents[k]] or own_header
+        noise[k] = noise[parents[k]] or page.noise[k] and not wraps_main[k] and not own_header
+    blocks = [b for b in page.blocks if not noise[b[0]] and (not in_header[b[0]] or page.tags[b[0]] in _HEADINGS)]
 
     points, size, linked = [0.0] * n, [0] * n, [0] * n
     for element, text, links in blocks:
@@ -134,15 +148,21 @@ def main_text(html: str | None) -> str:
     while k > 0:  # a marked article or main part holds the best element with all that belongs to it
         outer = k if page.tags[k] in ("article", "main") else outer
         k = parents[k]
+    marked = page.tags[outer] in ("article", "main")
     kept = [False] * n
     for k in range(n):
         alike = parents[k] == parents[outer] and k > 0 and density[k] < 0.25 and (
-            scores[k] >= max(10.0, scores[outer] / 5) or page.tags[k] == "h1" or page.tags[k] == "p" and size[k] > 80)
+            scores[k] >= max(10.0, scores[outer] / 5) or page.tags[k] == "h1" or page.tags[k] == "p" and not marked)
         kept[k] = k == outer or alike or k > 0 and kept[parents[k]]
-    links_only = [page.tags[k] in ("ul", "ol", "div", "table", "section") and size[k] > 0 and density[k] > 0.8 for k in range(n)]
+    menu, links_only = [False] * n, [False] * n
     for k in range(1, n):
-        links_only[k] |= links_only[parents[k]]
-    return "\n".join(text for element, text, _ in blocks if kept[element] and not links_only[element])
+        menu[k] = menu[parents[k]] or page.suspect[k] and density[k] > 0.5
+        links_only[k] = links_only[parents[k]] or page.tags[k] in ("ul", "ol", "div", "table", "section") and density[k] > 0.8
+    blocks = [b for b in blocks if kept[b[0]] and not menu[b[0]]]
+    # Lists of links belong to the article, as its sources do, if its prose stands around them or if they end a marked article.
+    prose = [k for k, b in enumerate(blocks) if not links_only[b[0]] and page.tags[b[0]] not in _HEADINGS]
+    first, last = (prose[0], len(blocks) if marked else prose[-1]) if prose else (0, 0)
+    return "\n".join(text for k, (element, text, _) in enumerate(blocks) if not links_only[element] or first < k < last)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -129,6 +129,26 @@ def test_main_text_of_pages():
     assert len(pages.main_text("<div>" * 3000 + "deep text")) == 9
 
 
+@pytest.mark.parametrize("part, kept", [
+    ("<div class='share-price-table'><p>Shares rose to 12, then fell.</p></div>", "Shares rose to 12, then fell."),
+    ("<div class='cookie-recipe'><p>Mix flour and sugar.</p></div>", "Mix flour and sugar."),
+    ("<ul><li><a href=a>First source</a><li><a href=b>Second source</a></ul>", "First source\nSecond source"),
+    ("<div class='share-by-mail'><a href=a>Mail</a> <a href=b>Post</a></div>", None),
+    ("<div class='cookie-banner'><p>We use cookies, many of them.</p></div>", None)])
+def test_parts_of_an_article_are_judged_by_their_text(part, kept):
+    page = ("<body><header><h1>Site</h1></header><article><header class=entry-header><h1>Title</h1><p>By someone</p></header>"
+            f"<p>One, two, three.</p>{part}<p>Short end.</p></article><p>Imprint</p></body>")
+    assert pages.main_text(page) == "\n".join(filter(None, ["Title", "One, two, three.", kept, "Short end."]))
+
+
+def test_main_text_of_a_table_of_pages(spark):
+    rows = [(1, "u", "<p>Text &amp; more"), (1, "u", "<p>Text &amp; more"), (None, None, None), (2, "v", "")]
+    data = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'x' AS text", "1 AS n_chars")
+    assert sorted((r.page_id or 0, r.text, r.n_chars) for r in pages.extract_main_text(data).collect()) == [
+        (0, "", 0), (1, "Text & more", 11), (1, "Text & more", 11), (2, "", 0)]
+    assert pages.extract_main_text(data.limit(0)).columns == ["page_id", "url", "text", "n_chars"]
+
+
 def test_leaks_in_any_order(spark, odd_docs):
     item, noise = _words(1, 40), _words(2, 500, "uvwxyz")
     swapped = item[20:] + noise[:30] + item[:20]
