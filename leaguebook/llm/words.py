@@ -26,7 +26,7 @@ _LOWER[65:91] += np.uint64(32)
 _powers: dict[str, np.ndarray] = {}
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, for ``size`` positions."""
     if not _powers or len(_powers["up"]) < size:
         size = max(size, 2 * PIECE_BYTES)
@@ -101,7 +101,7 @@ def word_hashes(texts: pa.Array, plain: bool = False) -> tuple[np.ndarray, np.nd
         inner = bounds[np.searchsorted(bounds, at, side="right"):np.searchsorted(bounds, end)] - at
         starts[inner] = wordy[inner + 1]
         ends[inner - 1] = wordy[inner]
-        up, down = _power_tables(len(piece) + 1)
+        up, down = power_tables(len(piece) + 1)
         sums = np.zeros(len(piece) + 1, dtype=np.uint64)
         np.cumsum(_LOWER[piece] * up[:len(piece)], out=sums[1:])
         first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
@@ -113,7 +113,7 @@ def word_hashes(texts: pa.Array, plain: bool = False) -> tuple[np.ndarray, np.nd
 
 def segment_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hash of each segment of ``data`` from one start to the next; case counts."""
-    up, down = _power_tables(len(data) + 1)
+    up, down = power_tables(len(data) + 1)
     return mix(np.add.reduceat((data + np.uint64(1)) * up[:len(data)], starts) * down[starts])
 
 

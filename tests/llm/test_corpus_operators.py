@@ -159,6 +159,42 @@ def test_leaks_in_any_order(spark, odd_docs):
     assert benchmarks.find_leaks(odd_docs, items).isEmpty() and benchmarks.find_leaks(docs, items.limit(0)).isEmpty()
 
 
+def _plain_tiles(document: list, item: list, width: int = 5) -> list[tuple[int, int, int]]:
+    """Greedy string tiling by comparing every word of one sequence with every word of the other."""
+    used_document, used_item, tiles = set(), set(), []
+    while True:
+        best = (width - 1, 0, 0)
+        for a in range(len(document)):
+            for b in range(len(item)):
+                n = 0
+                while (a + n < len(document) and b + n < len(item) and document[a + n] == item[b + n]
+                       and a + n not in used_document and b + n not in used_item):
+                    n += 1
+                best = max(best, (n, -a, -b))
+        n, a, b = best[0], -best[1], -best[2]
+        if n < width:
+            return tiles
+        tiles.append((a, b, n))
+        used_document.update(range(a, a + n))
+        used_item.update(range(b, b + n))
+
+
+def test_leaks_equal_plain_tiling(spark):
+    pick = random.Random(4)  # made-up texts of few different words, so that passages repeat and overlap
+    texts = [pick.choices("abc", k=pick.randint(0, 60)) for _ in range(40)]
+    items = [pick.choices("abc", k=pick.randint(3, 30)) for _ in range(12)] + [["a"] * 20]
+    docs = spark.createDataFrame([(k % 35, " ".join(t)) for k, t in enumerate(texts)] + [(None, "a " * 50)], "doc_id long, text string")
+    data = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    expected = []
+    for d, text in [(k % 35, t) for k, t in enumerate(texts)] + [(None, ["a"] * 50)]:
+        for k, item in enumerate(items):
+            tiles = _plain_tiles(text, item)
+            if tiles and sum(t[2] for t in tiles) >= 0.6 * len(item):
+                expected.append((d or -1, k, tiles))
+    found = [(r.doc_id or -1, r.item_id, [tuple(t) for t in r.tiles]) for r in benchmarks.find_leaks(docs, data).collect()]
+    assert len(expected) > 20 and sorted(found) == sorted(expected)
+
+
 def test_private_data_spans():
     # Addresses and numbers are made up for the test.
     text = "mail a.b@c.example, 10.0.0.1 or 10.0.0.999; +44 20 7946 0958; card 4111 1111 1111 1111"
