@@ -2,9 +2,12 @@
 
 Each document gets a rate, the copies of it that the mix wants, as close as
 possible to 1 in relative entropy while every source's words add up to its
-target. The dual of that problem is convex with one multiplier a source; the
-best rates are its exponentials. Rates are then rounded to whole copies so
-that each source's total stays on target.
+target. The dual of that problem is convex with one multiplier a source, found
+by Newton's method in passes over the documents' sizes; the best rates are
+exponentials of multiplier times size, up to the most copies allowed. A source
+that must shrink thus gives up its longest documents first, and one that must
+grow repeats them. Rates are then rounded to whole copies so that each
+source's total stays on target.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql.types import IntegerType, LongType
 from leaguebook.session import shared_dir
 
 MAX_COPIES = 3
-NEWTON_STEPS = 60
+NEWTON_STEPS = 60  # most often about ten are enough
 
 
 def word_count(text: Column) -> Column:
@@ -45,15 +48,45 @@ def source_targets(sources: DataFrame, total: str = "source_size") -> DataFrame:
             .drop("__fill", "__level", "__shared"))
 
 
-def balanced_rate(size: Column, target: Column) -> Column:
-    """exp of the multiplier at which ``size`` words make ``target``, by Newton's method.
+def tilted_rate(size: Column, multiplier: Column) -> Column:
+    """Copies wanted of a document of ``size`` words."""
+    return F.least(F.exp(size * multiplier), F.lit(float(MAX_COPIES)))
 
-    Words are the measure of the entropy, so each multiplier has its own
-    derivative and all sources are solved side by side, each in its row.
+
+def balance(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """``sources`` (of, source_size and target) with the ``multiplier`` at which each one's rates add up to its target.
+
+    ``sizes`` has one row for each source and size with the number of ``rows``:
+    documents of one size share their rate. Each step is one pass over it for
+    all sources. The solution lies between the multipliers at which the longest
+    and the shortest document reach the rate that all would share; a step that
+    leaves what is known of that range is replaced by its geometric middle.
     """
-    steps = F.sequence(F.lit(1), F.lit(NEWTON_STEPS))
-    dual = F.aggregate(steps, F.lit(0.0), lambda at, _: at - 1 + target / (size * F.exp(at)))
-    return F.when(size > 0, F.least(F.exp(dual), F.lit(float(MAX_COPIES)))).otherwise(F.lit(1.0))
+    share = F.log(F.least(F.col("target") / F.col("source_size"), F.lit(float(MAX_COPIES))))
+    state = (sources.withColumn("near", F.coalesce(share / F.col("longest"), F.lit(0.0)))
+             .withColumn("far", F.coalesce(share / F.col("shortest"), F.lit(0.0)))
+             .withColumn("multiplier", F.col("near")).checkpoint())
+    rate = tilted_rate(F.col("size"), F.col("multiplier"))
+    words = F.col("rows") * F.col("size") * rate
+    missed = F.col("target") - F.col("words")
+    for _ in range(NEWTON_STEPS):
+        sums = (sizes.join(state.select("of", "multiplier"), F.col("source").eqNullSafe(F.col("of")))
+                .groupBy(F.col("of").alias("summed")).agg(F.sum(words).alias("words"), F.sum(F.when(rate < MAX_COPIES, words * F.col("size"))).alias("slope")))
+        # Short of the target: go up, which is away from 0 for a growing source and towards 0 for a shrinking one.
+        outwards = (missed > 0) == (F.col("far") > 0)
+        step = F.col("multiplier") + F.log(F.col("target") / F.col("words")) * F.col("words") / F.col("slope")
+        middle = F.signum("far") * F.sqrt(F.col("near") * F.col("far"))
+        inside = (F.abs(step) > F.abs("near")) & (F.abs(step) < F.abs("far")) & (F.signum(step) == F.signum("far"))
+        state = (state.join(sums, F.col("of").eqNullSafe(F.col("summed")), "left")
+                 .withColumn("open", F.coalesce(F.abs(missed) > 0.5 + 1e-9 * F.col("target"), F.lit(False)) & (F.col("near") != F.col("far")))
+                 .withColumn("near", F.when(F.col("open") & outwards, F.col("multiplier")).otherwise(F.col("near")))
+                 .withColumn("far", F.when(F.col("open") & ~outwards, F.col("multiplier")).otherwise(F.col("far")))
+                 .withColumn("multiplier", F.when(F.col("open"), F.when(inside, step).otherwise(middle)).otherwise(F.col("multiplier")))
+                 .select(*state.columns, "open").checkpoint())
+        if state.where("open").isEmpty():
+            break
+        state = state.drop("open")
+    return state.drop("near", "far", "open")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), group_rows: int = 20_000, whole_rows: bool = False) -> DataFrame:
@@ -71,10 +104,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), group_row
     sized = docs.select(*columns).checkpoint()
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     turn = F.pmod(F.row_number().over(by_name) - 1, F.lit(len(weights)))
-    sources = (sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
+    sizes = sized.groupBy("source", "size").agg(F.count("*").alias("rows")).checkpoint()
+    sources = (sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.sum("rows").alias("source_rows"),
+                                           F.max("size").alias("longest"), F.min(F.when(F.col("size") > 0, F.col("size"))).alias("shortest"))
                .withColumn("weight", F.get(F.array(*map(F.lit, weights)), turn)))
-    rates = (source_targets(sources).withColumn("rate", balanced_rate(F.col("source_size"), F.col("target")))
-             .withColumn("groups", F.ceil(F.col("source_rows") / group_rows)).withColumnRenamed("source", "of"))
+    rates = (balance(sizes, source_targets(sources).withColumnRenamed("source", "of"))
+             .withColumn("groups", F.ceil(F.col("source_rows") / group_rows)))
 
     def rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, owed = None, 0.0
@@ -99,6 +134,6 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), group_row
         sized = docs.select(*columns, F.struct(*docs.columns).alias("document"))
         given, order = [*given, "document"], [*order, F.xxhash64("document.text")]
     placed = (sized.join(rates, sized["source"].eqNullSafe(rates["of"]))
-              .select("source", part.alias("part"), *given))
+              .withColumn("rate", tilted_rate(F.col("size"), F.col("multiplier"))).select("source", part.alias("part"), *given))
     return (placed.repartition("source", "part").sortWithinPartitions("source", "part", *order)
             .mapInArrow(rounded, placed.select(*given).schema.add("copies", IntegerType()).add("taken", LongType())))

@@ -106,6 +106,29 @@ def test_mix_reaches_targets(spark, odd_docs):
     assert mixing.mix_sources(odd_docs).count() == len(ODD) and mixing.mix_sources(odd_docs.limit(0)).count() == 0
 
 
+def test_mix_equals_a_plain_solution(spark):
+    pick = random.Random(6)  # made-up sizes with a few very long documents
+    rows = [(i, "w " * int(pick.paretovariate(1) * 20), f"s{i % 5}" if i % 11 else "tiny") for i in range(0, 600)]
+    size, names = {}, sorted({s for _, _, s in rows})
+    for _, text, source in rows:
+        size[source] = size.get(source, 0) + len(text) // 2
+    weight = {s: k % 3 + 1 for k, s in enumerate(names)}
+    target, left, free = {}, sum(size.values()), set(names)
+    while full := {s for s in free if left * weight[s] / sum(weight[f] for f in free) > 3 * size[s]}:
+        target |= {s: 3 * size[s] for s in full}
+        left, free = left - sum(3 * size[s] for s in full), free - full
+    target |= {s: left * weight[s] / sum(weight[f] for f in free) for s in free}
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for s in names:
+        sizes = np.array([len(t) // 2 for _, t, name in rows if name == s])
+        low, high = -50.0, 50.0
+        for _ in range(200):  # halve the range of the multiplier
+            middle = (low + high) / 2
+            low, high = (middle, high) if (sizes * np.exp(np.minimum(middle * sizes, np.log(3)))).sum() < target[s] else (low, middle)
+        own = [r for r in found if rows[r.doc_id][2] == s]
+        assert all(r.target == pytest.approx(target[s]) and r.rate == pytest.approx(min(3, np.exp(low * r["size"])), rel=0.01) for r in own)
+
+
 def test_pipeline_keeps_rows_without_an_id_and_one_of_repeated_rows(spark, tmp_path):
     texts = [" ".join(_words(k, 50)) for k in range(6)]
     rows = [(None, texts[0], "s"), (None, texts[1], "s"), (None, texts[1], "s"), (None, texts[5], "s"), (1, texts[2], "s"), (1, texts[2], "s"), (2, texts[3], "t"), (3, texts[4], None)]
