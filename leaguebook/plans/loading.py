@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaguebook.operators.integrity import overlaps_another
-from leaguebook.operators.snapshots import latest_load
+from leaguebook.operators.snapshots import gather_maps, latest_load
 from leaguebook.plans.store import Change, Store
 from leaguebook.sources.schemas import FOREIGN_KEYS, LEAGUE_TABLES, MAIN_CLASSES, NULLABLE, PRIMARY_KEYS, SCHEMAS
 from leaguebook.sources.tables import read_table, table_path
@@ -55,8 +55,8 @@ def judge_rows(name: str, rows: DataFrame, accepted: dict[str, DataFrame]) -> Da
     latest load supersedes the others.
     """
     keys = list(PRIMARY_KEYS[name])
-    # Hashing on the key serves both the removal of copies and the windows on it.
-    rows = rows.repartition(*keys).distinct() if name == "performance" else rows.distinct()
+    # Having each map in one place serves the removal of copies, the join with maps and the windows on the key.
+    rows = gather_maps(rows).distinct() if name == "performance" else rows.distinct()
     judged = _with_orphans(rows.withColumn("reason", broken_rule(name)), name, accepted)
     fine = F.col("reason").isNull()
     if name == "performance":
