@@ -32,13 +32,14 @@ from leaguebook.sources.tables import League
 LEDGER_PARTS = 64
 
 
-def _file_stream(spark: SparkSession, base: str, name: str, schema,
-                 files_per_batch: int = 1) -> DataFrame:
+def _file_stream(spark: SparkSession, base: str, name: str, schema, batch_bytes: int = 2**28) -> DataFrame:
     """The Parquet files of one table under ``base`` as a stream, oldest first.
 
-    The table may be one file, several files or folders of files.
+    The table may be one file, several files or folders of files. A batch takes
+    files of up to ``batch_bytes`` together: every batch rewrites the state it touches,
+    so the number of batches must follow the amount of data, not of files.
     """
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{base}/{name}*.parquet"))
 
 
@@ -60,7 +61,7 @@ def standings_batch(lg: League, state: StreamState):
     def process(batch: DataFrame, batch_id: int) -> None:
         if state.holds(batch_id):
             return
-        timed = reliable(sc.player_map_scores(sc.timed_scores(batch, lg.multiplier, lg.maps, lg.matches)))
+        timed = reliable(sc.player_map_scores(sc.timed_map_scores(batch, lg.multiplier, lg.maps, lg.matches)))
         touched = timed.select("tournament").distinct()
         contracts = lg.contract.join(touched, "tournament", "left_semi")
         scores = sc.contract_totals(contracts, timed).select(*sc.CONTRACT_COLUMNS, "copies", "score")
