@@ -23,9 +23,10 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, and one row of each document that is stored repeatedly."""
-    copies = near_duplicates.group_near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("copy"), "text_hash").distinct()
+    groups = near_duplicates.group_near_duplicates(docs)
+    copies = near_duplicates.sent_to_texts(groups.where("NOT kept").select(F.col("doc_id").alias("copy"), "text_hash").distinct())
     kept = docs.join(copies, (docs["doc_id"] == copies["copy"]) & (F.xxhash64(docs["text"]) == copies["text_hash"]), "left_anti")
-    again = docs.groupBy(F.col("doc_id").alias("again")).count().where("count > 1")
+    again = near_duplicates.sent_to_texts(docs.groupBy(F.col("doc_id").alias("again")).count().where("count > 1"))
     same = kept["doc_id"].eqNullSafe(again["again"])
     repeated = kept.join(again, same, "left_semi").groupBy("doc_id", "text").agg(F.min(F.struct(*docs.columns)).alias("row"))
     return kept.join(again, same, "left_anti").union(repeated.select("row.*"))
@@ -35,7 +36,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Documents into which no benchmark item has leaked."""
     key = F.struct("doc_id", F.xxhash64("text").alias("text"))  # ids can be NULL or repeated
     leaks = benchmarks.find_leaks(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    leaked = leaks.select(F.col("doc_id.doc_id").alias("id"), F.col("doc_id.text").alias("hash")).distinct()
+    leaked = near_duplicates.sent_to_texts(leaks.select(F.col("doc_id.doc_id").alias("id"), F.col("doc_id.text").alias("hash")).distinct())
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["id"]) & (F.xxhash64(docs["text"]) == leaked["hash"]), "left_anti")
 
 

@@ -101,6 +101,12 @@ def _similar_size(one: Column, other: Column) -> Column:
     return F.least(one, other) >= SIMILARITY * F.greatest(one, other)
 
 
+def sent_to_texts(ids: DataFrame) -> DataFrame:
+    """``ids`` computed once; a join sends them to the texts, which then need not move, unless there are too many."""
+    ids = ids.checkpoint()
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def _full_sets(docs: DataFrame, ids: DataFrame, run_words: int) -> DataFrame:
     """id and hashes (the whole set, packed) of the documents in ``ids`` (id), from their texts."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,9 +114,7 @@ def _full_sets(docs: DataFrame, ids: DataFrame, run_words: int) -> DataFrame:
             for part in text_slices(batch, max_bytes=1 << 22):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([s.tobytes() for s in _sets(part, run_words)], pa.binary())], ["id", "hashes"])
 
-    wanted = ids.distinct().withColumnRenamed("id", "doc_id").checkpoint()
-    if wanted.count() <= MAX_BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = sent_to_texts(ids.distinct().withColumnRenamed("id", "doc_id"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
     return texts.mapInArrow(full, "id long, hashes binary")
 

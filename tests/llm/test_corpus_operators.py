@@ -143,6 +143,15 @@ def test_pipeline_keeps_rows_without_an_id_and_one_of_repeated_rows(spark, tmp_p
     assert not mixed.where("doc_id IS NULL").isEmpty()
 
 
+def test_pipeline_drops_documents_without_moving_texts(spark, tmp_path):
+    docs = spark.createDataFrame([(k, " ".join(_words(k % 5, 50)), "s") for k in range(8)], "doc_id long, text string, source string")
+    spark.createDataFrame([(1, " ".join(_words(0, 50)))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage, kept in (corpus_pipeline.distinct_documents, 5), (corpus_pipeline.unseen_documents, 6):
+        found = stage(spark, docs, str(tmp_path))
+        assert found.count() == kept
+        assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_main_text_of_pages():
     page = ("<html><head><title>t</title></head><body class='has-sidebar'><header>Site</header><nav><a href=x>Menu</a></nav><div id='cookie-notice'>We use cookies</div>"
             "<div class=story><h1>Title</h1><p>One, two &amp; three<br>four.<p>Some <b>bold</b>\n text.<script>x='</p>'</script><ul><li>a<li>b</ul>"
