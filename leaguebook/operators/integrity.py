@@ -1,7 +1,6 @@
 """Integrity audits: the rules the league schema declares, returned as violating rows.
 
-Each audit scans a table once. Keys are counted with partial aggregation
-before any shuffle; references are checked on the distinct child values
+Keys are counted with partial aggregation before any shuffle; references are checked on the distinct child values
 only; overlapping contracts are found with a running window per
 (tournament, manager, player), and only rows that overlap something are
 paired, so the pair step never meets the clean majority.
@@ -42,8 +41,10 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
         child_df = tables[child]
         counted = child_df.groupBy(*child_cols).agg(F.count(F.lit(1)).alias("n"))
         parents = tables[parent].select(
-            *[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)]).distinct()
-        missing = counted.join(parents, list(child_cols), "left_anti")
+            *[F.col(p).alias(f"_{c}") for p, c in zip(parent_cols, child_cols)]).distinct()
+        # Spark would move an anti join below the count, and so shuffle and sort every single child row.
+        same = reduce(Column.__and__, (F.col(c) == F.col(f"_{c}") for c in child_cols))
+        missing = counted.join(parents, same, "left").where(F.col(f"_{child_cols[0]}").isNull())
         frames.append(missing.select(
             F.lit(child).alias("table_name"), F.lit(reference).alias("reference"),
             key_text(child_df.select(*child_cols), list(child_cols)).alias("key_text"), "n"))
