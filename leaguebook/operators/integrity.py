@@ -1,6 +1,7 @@
 """Integrity audits: the rules the league schema declares, returned as violating rows.
 
-Keys are counted with partial aggregation before any shuffle; references are checked on the distinct child values
+Keys are counted with partial aggregation before any shuffle, those of
+performance map by map; references are checked on the distinct child values
 only; overlapping contracts are found with a running window per
 (tournament, manager, player), and only rows that overlap something are
 paired, so the pair step never meets the clean majority.
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguebook.functions.columns import key_text
+from leaguebook.operators.snapshots import gather_maps
 from leaguebook.sources.schemas import (FOREIGN_KEYS, LEAGUE_TABLES, MAIN_CLASSES, NULLABLE,
                                         PRIMARY_KEYS, SCHEMAS)
 
@@ -27,10 +29,12 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name in LEAGUE_TABLES:
         keys = list(PRIMARY_KEYS[name])
-        df = tables[name]
+        df = tables[name].select(*keys)
+        if name == "performance":  # its keys hardly repeat, so counting them before they are shuffled would only fill memory
+            df = gather_maps(df)
         counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         frames.append(counted.select(F.lit(name).alias("table_name"),
-                                     key_text(df.select(*keys), keys).alias("key_text"), "n"))
+                                     key_text(df, keys).alias("key_text"), "n"))
     return _union(frames)
 
 
