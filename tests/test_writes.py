@@ -17,7 +17,7 @@ from leaguebook.sources.tables import League
 def test_refresh_replaces_only_recomputed_tournaments(spark, sf001):
     lg = League(spark, sf001)
     timed = sc.timed_scores(lg.performance, lg.multiplier, lg.maps, lg.matches)
-    totals = st.team_totals(lg.team, lg.contract, timed)
+    totals = st.team_totals(lg.team, lg.contract, timed).cache()  # summed once: another order of adding can change the last digit
     path = tempfile.mkdtemp(prefix="leaguebook-totals-") + "/snapshot"
     tt.refresh_team_totals(totals, path)
     before = tt.read_team_totals(spark, path).cache()
