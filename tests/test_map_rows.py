@@ -40,6 +40,21 @@ def test_more_rows_get_more_partitions(spark):
     assert sn.gather_maps(_performance(spark), 50 * sn.ROWS_PER_TASK).rdd.getNumPartitions() == 50
 
 
+def _scored(spark):
+    weights = spark.createDataFrame([("cup", "kills", 2.0)], "tournament string, statistic string, multiplier double")
+    maps = spark.createDataFrame([(f"m{m}", 1) for m in range(4)], "url string, match bigint")
+    return _performance(spark), weights, maps, spark.createDataFrame([(1, NOON)], "id bigint, time timestamp_ntz")
+
+
+def test_pairs_of_contracts_and_scores_use_all_tasks(spark):
+    """A few rows make many pairs, so the size of the rows must not decide how many tasks pair them."""
+    contract = spark.createDataFrame([("cup", "ann", f"p{p}", datetime(2025, 12, 1), None) for p in range(3)],
+                                     "tournament string, manager string, player string, start_time timestamp_ntz, end_time timestamp_ntz")
+    pairs = sc.contract_performances(contract, sc.timed_scores(*_scored(spark)))
+    assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert pairs.count() == 15  # twelve scores, three of which are stored twice
+
+
 def test_documents_are_judged_without_a_union(spark):
     """A union joined back on the id cannot be matched up once its partitions have changed."""
     docs = spark.createDataFrame([(1, "m0", "json", NOON, '{"teams": {}, "players": {}}'), (2, "m0", "html", NOON, "no page"),
