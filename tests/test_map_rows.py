@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -46,6 +47,17 @@ def _scored(spark):
     return _performance(spark), weights, maps, spark.createDataFrame([(1, NOON)], "id bigint, time timestamp_ntz")
 
 
+def test_more_rows_get_more_tasks_in_contract_totals(spark):
+    sums = sc.player_map_scores(sc.timed_map_scores(*_scored(spark)))
+    periods = spark.createDataFrame([("cup", "p1", datetime(2025, 12, 1), None)],
+                                    "tournament string, player string, start_time timestamp_ntz, end_time timestamp_ntz")
+    totals = sc.period_scores(sums, periods, 50 * sn.ROWS_PER_TASK)
+    dealt = totals._jdf.queryExecution().optimizedPlan().toString()
+    for key in ("level", "at", "day"):
+        assert re.search(rf"RepartitionByExpression \[[^\]]*\b{key}#\d+[^\]]*\], 50", dealt), key
+    assert totals.first().maps == 4
+
+
 def test_pairs_of_contracts_and_scores_use_all_tasks(spark):
     """A few rows make many pairs, so the size of the rows must not decide how many tasks pair them."""
     contract = spark.createDataFrame([("cup", "ann", f"p{p}", datetime(2025, 12, 1), None) for p in range(3)],
