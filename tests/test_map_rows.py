@@ -47,6 +47,16 @@ def _scored(spark):
     return _performance(spark), weights, maps, spark.createDataFrame([(1, NOON)], "id bigint, time timestamp_ntz")
 
 
+def test_more_rows_get_more_tasks_in_sums_and_form(spark):
+    rows = 50 * sn.ROWS_PER_TASK
+    sums = sc.timed_map_scores(*_scored(spark), rows)
+    assert sums.rdd.getNumPartitions() == 50
+    player = spark.createDataFrame([("cup", "p1")], "tournament string, player_id string")
+    form = sc.player_form(player, sums, rows=rows)
+    assert re.search(r"RepartitionByExpression \[tournament#\d+, player#\d+\], 50", form._jdf.queryExecution().optimizedPlan().toString())
+    assert form.count() == 4
+
+
 def test_more_rows_get_more_tasks_in_contract_totals(spark):
     sums = sc.player_map_scores(sc.timed_map_scores(*_scored(spark)))
     periods = spark.createDataFrame([("cup", "p1", datetime(2025, 12, 1), None)],
