@@ -9,7 +9,7 @@ the columns of ``documents``; the last returns where each document's tokens are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from leaguebook.llm import benchmarks, languages, mixing, near_duplicates, tokens
 from leaguebook.session import run_dir
@@ -42,8 +42,17 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; some not at all, some up to three times."""
-    mix = mixing.mix_sources(docs, whole_rows=True).where("copies > 0")
-    return mix.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    mark = F.xxhash64("text_hash", "source").alias("mark")
+    mix = (mixing.mix_sources(docs, marked=True).groupBy(F.col("doc_id").alias("id"), mark)
+           .agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0"))
+    mix = near_duplicates.sent_to_texts(mix)
+    same = docs["doc_id"].eqNullSafe(mix["id"]) & (F.xxhash64(F.xxhash64(docs["text"]), docs["source"].cast("string")) == mix["mark"])
+    single, repeated = (docs.join(mix.where(rows), same) for rows in ("rows = 1", "rows > 1"))
+    # Rows alike in id, text and source have one rate, so their copies differ by one at most.
+    turn = F.row_number().over(Window.partitionBy("id", "mark").orderBy(*docs.columns))
+    repeated = repeated.withColumn("copies", F.floor((F.col("copies") + F.col("rows") - turn) / F.col("rows")))
+    return (single.unionByName(repeated).where("copies > 0")
+            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy"))
 
 
 def token_table(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

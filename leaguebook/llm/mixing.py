@@ -89,7 +89,7 @@ def balance(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     return state.drop("near", "far", "open")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), group_rows: int = 20_000, whole_rows: bool = False) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), group_rows: int = 20_000, marked: bool = False) -> DataFrame:
     """doc_id, size, source_size, target, rate, copies and taken for every row of ``docs`` (doc_id, text, source).
 
     Sources in code point order, NULL last, take the ``weights`` in turn.
@@ -97,11 +97,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), group_row
     that the words taken follow the words wanted; a source is rounded in
     groups of about ``group_rows`` documents picked by a hash, each off by at
     most half of its longest document. The same rows give the same mix on every run.
-    ``whole_rows`` adds the row of ``docs`` itself as ``document``, as ids can be NULL or repeated.
+    ``marked`` adds ``source`` and ``text_hash``, which tell rows apart whose ids are NULL or repeated.
     """
     shared_dir(docs.sparkSession)
     columns = [F.col("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")]
-    sized = docs.select(*columns).checkpoint()
+    marks = ["source", "text_hash"] if marked else []
+    sized = docs.select(*columns, *([F.xxhash64("text").alias("text_hash")] if marked else [])).checkpoint()
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     turn = F.pmod(F.row_number().over(by_name) - 1, F.lit(len(weights)))
     sizes = sized.groupBy("source", "size").agg(F.count("*").alias("rows")).checkpoint()
@@ -128,12 +129,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), group_row
                                              [*given, "copies", "taken"])
 
     part = F.pmod(F.xxhash64("doc_id"), F.col("groups"))
-    given = ["doc_id", "size", "source_size", "target", "rate"]
-    order = [F.desc("size"), F.xxhash64("doc_id"), "doc_id"]
-    if whole_rows:
-        sized = docs.select(*columns, F.struct(*docs.columns).alias("document"))
-        given, order = [*given, "document"], [*order, F.xxhash64("document.text")]
+    given = ["doc_id", "size", "source_size", "target", "rate", *marks]
+    order = [F.desc("size"), F.xxhash64("doc_id"), "doc_id", *marks]
     placed = (sized.join(rates, sized["source"].eqNullSafe(rates["of"]))
-              .withColumn("rate", tilted_rate(F.col("size"), F.col("multiplier"))).select("source", part.alias("part"), *given))
+              .withColumn("rate", tilted_rate(F.col("size"), F.col("multiplier")))
+              .select(*dict.fromkeys(["source", *given]), part.alias("part")))
     return (placed.repartition("source", "part").sortWithinPartitions("source", "part", *order)
             .mapInArrow(rounded, placed.select(*given).schema.add("copies", IntegerType()).add("taken", LongType())))

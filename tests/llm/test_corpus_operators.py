@@ -152,6 +152,19 @@ def test_pipeline_drops_documents_without_moving_texts(spark, tmp_path):
         assert "SortMergeJoin" not in found._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_pipeline_mixes_sources_without_moving_texts(spark, tmp_path):
+    rows = [(k % 40 or None, "w " * (k % 40 + 1), f"s{k % 3}", k % 2) for k in range(120)] + [(7, "w " * 8, "s1", 0)] * 5
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, part int")
+    mixed = corpus_pipeline.mixed_sources(spark, docs, str(tmp_path))
+    plan = mixed._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan and "MapInArrow" not in plan
+    key = ["doc_id", "size", "source"]
+    wanted = mixing.mix_sources(docs, marked=True).groupBy(*key).agg(F.sum("copies").alias("n")).where("n > 0")
+    found = mixed.groupBy("doc_id", mixing.word_count(F.col("text")).alias("size"), "source").agg(F.count("*").alias("n"))
+    assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
+    assert mixed.groupBy(*docs.columns).count().where("count > 18").isEmpty()
+
+
 def test_main_text_of_pages():
     page = ("<html><head><title>t</title></head><body class='has-sidebar'><header>Site</header><nav><a href=x>Menu</a></nav><div id='cookie-notice'>We use cookies</div>"
             "<div class=story><h1>Title</h1><p>One, two &amp; three<br>four.<p>Some <b>bold</b>\n text.<script>x='</p>'</script><ul><li>a<li>b</ul>"
