@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow as pa
+
 from leaguebook.operators import rosters as ro
 from leaguebook.plans import roster_apply as ra
 from leaguebook.sources import schemas
@@ -87,3 +89,22 @@ def test_each_verdict_in_a_sequence_of_requests(spark):
     assert {r.player for r in contracts.where("end_time IS NULL").collect()} == {*one[:3], *two[3:]}
     summary = ro.request_summary(requests, tournament, team, contract, player)
     assert {r.submission_id for r in ro.check_composition(summary).where("bad_composition").collect()} >= {10, 11, 12}
+
+
+def test_fold_reads_columns_of_a_team_that_spans_batches():
+    """The sixth player is NULL, so the second request, which is made up like the first, has a bad shape."""
+    classes = ["scout", "scout", "soldier", "soldier", "demoman", "medic"]
+    common = {"side": 1, "tournament": "t", "manager": "m", "team_name": "n", "known_manager": True, "known_tournament": True, "t_end": None,
+              "t_budget": 60, "allowance": 5, "team_budget": None, "roster_null": False, "roster_empty": False}
+    rows = [{**common, "submission_id": i, "submitted_at": datetime(2026, 1, i), "element": None if i == 2 and k == 5 else f"p{k}", "found": True,
+             "main_class": None if i == 2 and k == 5 else c, "element_price": 10, "real_team": f"club{k}"} for i in (1, 2) for k, c in enumerate(classes)]
+    contract = {"player": pa.string(), "start_time": pa.timestamp("us"), "end_time": pa.timestamp("us"), "purchase_price": pa.int32(),
+                "sale_price": pa.int32(), "price": pa.int32()}
+    table = pa.Table.from_pylist(rows)
+    for name, kind in contract.items():
+        table = table.append_column(name, pa.nulls(len(rows), kind))
+    found = pa.Table.from_batches(ra.make_team_fold()(iter(table.to_batches(max_chunksize=4)))).to_pylist()
+    assert [r["verdict"] for r in found if r["kind"] == "verdict"] == ["accepted", "bad_composition"]
+    held = [r for r in found if r["kind"] == "contract"]
+    assert [r["player"] for r in held] == [f"p{k}" for k in range(6)]
+    assert all(r["start_time"] == datetime(2026, 1, 1) and r["end_time"] is None and r["purchase_price"] == 10 for r in held)
