@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from leaguebook.llm.words import power_tables, run_hashes, text_slices, word_hashes
+from leaguebook.llm.words import power_tables, return_memory, run_hashes, text_slices, word_hashes
 from leaguebook.session import shared_dir
 
 SEED_WORDS = 5
@@ -169,6 +169,7 @@ def _listed_words(batches: Iterator[pa.RecordBatch], listed: np.ndarray) -> Iter
             if found:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows)), *(_lists(list(c)) for c in zip(*found))],
                                                  ["doc_id", "words", "places", "seeds"])
+    return_memory()
 
 
 def _tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, Window
 
-from leaguebook.llm.words import mix, run_hashes, text_slices, word_hashes
+from leaguebook.llm.words import mix, return_memory, run_hashes, text_slices, word_hashes
 from leaguebook.session import shared_dir
 
 SKETCH = 64
@@ -57,6 +57,7 @@ def _sketched(docs: DataFrame, run_words: int) -> DataFrame:
                     pa.array([int(s.sum()) for s in signed], pa.int64()),
                     pa.array([int(np.bitwise_xor.reduce(mix(s)).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                     pa.array([(s[:SKETCH] ^ _TOP_BIT).view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "sum", "xor", "kept"])
+        return_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         sketch, "doc_id long, text_hash long, n_shingles long, sum long, xor long, kept array<long>")

@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from leaguebook.llm.words import segment_hashes, text_slices, utf8
+from leaguebook.llm.words import return_memory, segment_hashes, text_slices, utf8
 from leaguebook.session import run_dir
 
 BLOCK_IDS = 1 << 18
@@ -176,7 +176,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
                 "ends": EliasFano.encode(np.cumsum([len(x) // width for x in ids])), "ids": b"".join(ids)}], schema=_BLOCK)
 
         for batch in batches:
-            for part in text_slices(batch, max_bytes=1 << 21):
+            for part in text_slices(batch, max_bytes=1 << 20):
                 for doc_id, code in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
                     ids.append(code + end)
                     doc_ids.append(doc_id)
@@ -186,6 +186,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
                         ids, doc_ids, start, size, block = [], [], start + size, 0, block + 1
         if ids:
             yield packed()
+        del encoder
+        return_memory()
 
     (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(encode, BLOCK_SCHEMA).write.parquet(path))

@@ -7,6 +7,8 @@ the same on every machine.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +39,16 @@ def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system at the end of a task.
+
+    Spark keeps its Python workers, which would hold it through all later tasks.
+    """
+    _powers.clear()
+    with contextlib.suppress(AttributeError, OSError, TypeError):  # only glibc has this call
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, one to one."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
